@@ -75,6 +75,8 @@ class BatchTable:
         self.partition_cols = tuple(partition_cols)
         self.sort_cols = tuple(sort_cols)
         self._fs = _FileSystem(spark, self.path)
+        # A stream may watch the table before its first batch lands.
+        self._fs.mkdirs(self.path)
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.path}/_commits/{batch_id}"
