@@ -9,7 +9,7 @@ within each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import decimal_number
@@ -168,3 +168,41 @@ def approx_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFram
         F.percentile_approx("price", [0.5, 0.95], accuracy).alias("_q"),
     )
     return agg.select("Ticker", "day", "ticks", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def tick_price_anomalies(ticks: DataFrame, history_seconds: int = 3600, threshold: float = 6.0,
+                         min_history: int = 5) -> DataFrame:
+    """Score each tick against its ticker's behaviour over the preceding span.
+
+    The baseline of a tick at time t is the mean and population standard
+    deviation of the ticker's prices in [t - span, t). A tick is flagged when
+    at least ``min_history`` ticks form the baseline and its price lies more
+    than ``threshold`` deviations from the mean (or moves at all off a flat
+    baseline).
+
+    Ticks are bucketed by time into spans and each tick is also copied, as
+    context, into the next span, so the range window runs per (ticker, span)
+    and a busy ticker is spread over many partitions.
+    """
+    span_us = history_seconds * 1_000_000
+    rows = ticks.select(
+        "bucket", "object_name", "line_no", "ticker", "ts", "price", F.unix_micros("ts").alias("_t")
+    ).withColumn("_b", F.floor(F.col("_t") / F.lit(span_us)))
+    own = rows.withColumn("_own", F.lit(True))
+    context = rows.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
+    w = Window.partitionBy("ticker", "_b").orderBy("_t").rangeBetween(-span_us, -1)
+    scored = own.unionByName(context).select(
+        "*",
+        F.avg("price").over(w).alias("baseline_mean"),
+        F.stddev_pop("price").over(w).alias("baseline_std"),
+        F.count(F.lit(1)).over(w).alias("baseline_ticks"),
+    ).filter("_own")
+    z = F.when(F.col("baseline_std") > 0, (F.col("price") - F.col("baseline_mean")) / F.col("baseline_std"))
+    flagged = (F.col("baseline_ticks") >= min_history) & F.coalesce(
+        F.abs(z) > threshold, F.col("price") != F.col("baseline_mean")
+    )
+    return scored.select(
+        "bucket", "object_name", "line_no", F.col("ticker").alias("Ticker"), "ts", "price",
+        "baseline_mean", "baseline_std", "baseline_ticks", z.alias("z_score"),
+        F.coalesce(flagged, F.lit(False)).alias("is_anomaly"),
+    )

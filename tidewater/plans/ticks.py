@@ -94,6 +94,11 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return tk.approx_price_quantiles(_timed(spark, folder))
 
 
+def tick_price_anomalies(spark: SparkSession, folder: str, history_seconds: int = 3600) -> DataFrame:
+    """Every tick scored against its ticker's preceding hour of prices."""
+    return tk.tick_price_anomalies(_timed(spark, folder), history_seconds)
+
+
 def fingerprint_records(spark: SparkSession, folder: str) -> DataFrame:
     """Leniently parsed ticks with their content fingerprint."""
     return dd.fingerprint_records(ingest_ticks_tolerant(spark, folder))

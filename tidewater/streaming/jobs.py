@@ -27,7 +27,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tidewater.operators.cards import accepted_records, dead_letter_records, route_valid_invalid
+from tidewater.operators.cards import (
+    accepted_records,
+    dead_letter_records,
+    route_valid_invalid,
+    with_source_line,
+)
 from tidewater.operators.ingest import ingest_ticks_timed, ingest_ticks_tolerant, ingest_transactions
 from tidewater.operators.transactions import user_daily_spend, with_txn_day
 from tidewater.schemas import CARD_COLUMNS, LINE_SCHEMA, TRANSACTION_COLUMNS
@@ -350,8 +355,8 @@ def card_validation(spark: SparkSession, notices_path: str, lines_path: str, iss
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         routed = route_valid_invalid(lines, lookups).persist()
-        _write_or_consume(accepted_table, _with_line(routed, accepted_records), batch_id)
-        _write_or_consume(dead_table, _with_line(routed, dead_letter_records), batch_id)
+        _write_or_consume(accepted_table, with_source_line(routed, accepted_records), batch_id)
+        _write_or_consume(dead_table, with_source_line(routed, dead_letter_records), batch_id)
         routed.unpersist()
 
     notices = usable_notice_stream(spark, notices_path, "cards", settings.scheme,
@@ -359,11 +364,6 @@ def card_validation(spark: SparkSession, notices_path: str, lines_path: str, iss
     return [start_intake(notices, _read_lines(spark, lines_path), handle, f"{checkpoint}/intake", settings.trigger)]
 
 
-def _with_line(routed: DataFrame, form) -> DataFrame:
-    """Apply an output form and keep the original line text for audits."""
-    return form(routed.withColumnRenamed("line", "_line")).withColumnRenamed("_line", "line")
-
-
 ACCEPTED_TABLE_SCHEMA = StructType(
     [
         StructField("notice_id", LongType()),
