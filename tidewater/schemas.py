@@ -97,7 +97,6 @@ __all__ = [
     "CARD_STAGES",
     "LINE_SCHEMA",
     "LOOKUP_SCHEMA",
-    "LongType",
     "NOTICE_SCHEMA",
     "TICK_COLUMNS",
     "TIMED_TICK_SCHEMA",
