@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 # ogham space mark 0x1680, en quad to hair space 0x2000-0x200A, line separator
 # 0x2028, paragraph separator 0x2029, narrow no-break space 0x202F, medium
 # mathematical space 0x205F and ideographic space 0x3000.
-WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-
-_OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 
 def split_fields(line: Column | str) -> Column:
@@ -31,8 +34,12 @@ def field(parts: Column, index: int) -> Column:
 
 
 def strip_outer(c: Column) -> Column:
-    """Remove outer white space the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(c, _OUTER_WHITESPACE, "")
+    """Remove outer white space the way Python's ``str.strip()`` does.
+
+    ``btrim`` with an explicit character set scans from both ends without a
+    regular expression.
+    """
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def first_field(line: Column) -> Column:

@@ -47,7 +47,9 @@ def iso_timestamp(text: Column) -> Column:
         F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), F.substring(fraction, 1, 6))),
         F.when(zone.isin("", "Z"), F.lit("Z")).otherwise(zone),
     )
-    return F.when(text.rlike(_ISO), canonical.try_cast("timestamp"))
+    # Text of the usual shapes casts directly; the rebuilt form covers the
+    # rest (a zone after a bare date, fractions longer than microseconds).
+    return F.when(text.rlike(_ISO), F.coalesce(text.try_cast("timestamp"), canonical.try_cast("timestamp")))
 
 
 def tick_timestamp(text: Column) -> Column:

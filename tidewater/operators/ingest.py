@@ -10,7 +10,9 @@ can be quarantined instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import decimal_number
@@ -28,6 +30,20 @@ def _passthrough(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ("line", _PARTS, "accepted")]
 
 
+def rows_where(df: DataFrame, record: list[str], keep: Callable[[Column], Column]) -> DataFrame:
+    """Rows of ``df`` whose ``record`` columns satisfy ``keep``.
+
+    Parsed columns are expensive expressions. A plain filter on them would be
+    pushed by the optimizer below an earlier repartition and evaluated twice,
+    once to filter and once to project. Packing the record into a one-element
+    array, filtering that array with a higher-order function and expanding it
+    with ``inline`` parses each line exactly once, after any repartition.
+    Output: the other columns of ``df``, then the record columns.
+    """
+    others = [c for c in df.columns if c not in record]
+    return df.select(*others, F.inline(F.filter(F.array(F.struct(*record)), keep)))
+
+
 def drop_header_rows(lines: DataFrame, kind: str) -> DataFrame:
     """Remove header lines of one kind of file, wherever they occur."""
     return lines.filter(~is_header(F.col("line"), HEADER_FIRST_FIELD[kind]))
@@ -63,9 +79,9 @@ def classify_transactions(lines: DataFrame) -> DataFrame:
 
 def ingest_transactions(lines: DataFrame) -> DataFrame:
     """Typed transactions from the lines that parse; other lines are dropped."""
-    out = classify_transactions(lines)
+    out = rows_where(classify_transactions(lines), [*TRANSACTION_COLUMNS, "accepted"], lambda r: r["accepted"])
     keep = [c for c in _passthrough(lines) if c not in TRANSACTION_COLUMNS]
-    return out.filter("accepted").select(*keep, *TRANSACTION_COLUMNS)
+    return out.select(*keep, *TRANSACTION_COLUMNS)
 
 
 def classify_ticks_tolerant(lines: DataFrame) -> DataFrame:
@@ -89,9 +105,10 @@ def classify_ticks_tolerant(lines: DataFrame) -> DataFrame:
 
 def ingest_ticks_tolerant(lines: DataFrame) -> DataFrame:
     """Leniently parsed ticks: timestamp text, ticker, price, volume."""
-    out = classify_ticks_tolerant(lines)
-    keep = [c for c in _passthrough(lines) if c not in ("timestamp", "ticker", "price", "volume")]
-    return out.filter("accepted").select(*keep, "timestamp", "ticker", "price", "volume")
+    fields = ["timestamp", "ticker", "price", "volume"]
+    out = rows_where(classify_ticks_tolerant(lines), [*fields, "accepted"], lambda r: r["accepted"])
+    keep = [c for c in _passthrough(lines) if c not in fields]
+    return out.select(*keep, *fields)
 
 
 def classify_ticks_timed(lines: DataFrame) -> DataFrame:
@@ -120,14 +137,14 @@ def ingest_ticks_timed(lines: DataFrame, strict: bool = False, keep_volume_text:
     dropped. ``keep_volume_text`` also returns the unexamined fourth field.
     """
     out = classify_ticks_timed(lines)
+    fields = ["ts", "ticker", "price", "volume_text"]
     if strict:
         bad = ~F.col("accepted") & ~is_header(F.col("line"), HEADER_FIRST_FIELD["ticks"])
-        out = out.filter(
-            F.when(bad, F.raise_error(F.lit("malformed tick line"))).otherwise(F.col("accepted"))
+        out = out.withColumn(
+            "accepted", F.when(bad, F.raise_error(F.lit("malformed tick line"))).otherwise(F.col("accepted"))
         )
-    else:
-        out = out.filter("accepted")
-    keep = [c for c in _passthrough(lines) if c not in ("ts", "ticker", "price", "volume_text")]
+    out = rows_where(out, [*fields, "accepted"], lambda r: r["accepted"])
+    keep = [c for c in _passthrough(lines) if c not in fields]
     extra = ["volume_text"] if keep_volume_text else []
     return out.select(*keep, "ts", "ticker", "price", *extra)
 
@@ -165,8 +182,7 @@ def rejected_lines(lines: DataFrame, rule: str) -> DataFrame:
     }
     fn, kind = classify[rule]
     keep = _passthrough(lines)
-    return (
-        fn(drop_header_rows(lines, kind))
-        .filter(~F.col("accepted"))
-        .select(F.lit(rule).alias("rule"), *keep, "line")
+    classified = fn(drop_header_rows(lines, kind)).select(*keep, "line", "accepted")
+    return rows_where(classified, ["line", "accepted"], lambda r: ~r["accepted"]).select(
+        F.lit(rule).alias("rule"), *keep, "line"
     )

@@ -18,9 +18,27 @@ TOPIC_TABLES = {
 }
 
 
+# Tables holding raw lines; parsing them is the CPU-heavy part of every job.
+LINE_TABLES = ("txn_lines", "tick_lines", "card_lines")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the landing zone."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LINE_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that plans fewer tasks than the cluster has cores.
+
+    A landing zone of many files already scans in many tasks and is returned
+    as is; only a scan of few large row groups (a small or compacted table)
+    gets a round-robin repartition, so that line parsing uses every core.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 @dataclass(frozen=True)

@@ -40,6 +40,7 @@ from tidewater.sinks.layout import TRANSACTION_TABLE_SCHEMA
 from tidewater.sinks.tables import BatchTable, SnapshotTable
 from tidewater.sources.lookups import lookup_table_load
 from tidewater.sources.notices import DEFAULT_SCHEME
+from tidewater.sources.tables import spread
 from tidewater.streaming.dedup_state import ADMITTED_SCHEMA, dedup_stream
 from tidewater.streaming.intake import consume, start_intake, usable_notice_stream
 from tidewater.streaming.sources import stream_table
@@ -63,7 +64,7 @@ def _write_or_consume(table: BatchTable, df: DataFrame, batch_id: int) -> None:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
 
 
 # -- transactions -----------------------------------------------------------
