@@ -118,14 +118,18 @@ lookups AS (
   GROUP BY list_name, key_value
 )"""
 
-_CARD_ROUTE = f"""{_LOOKUPS},
+def _card_route(source: str) -> str:
+    """CTEs classifying the non-header lines of ``source`` (a card line table
+    or delivered card lines): ``cards`` with the fields and ``routed`` with
+    the stage."""
+    return f"""{_LOOKUPS},
 cards AS (
-  SELECT bucket, object_name, line_no, landed_at, line, len(p) AS n,
+  SELECT *, len(p) AS n,
          p[1] AS transaction_id, p[2] AS event_timestamp, p[3] AS Card_Number, p[4] AS CVV,
          p[5] AS ExpiryDate, p[6] AS Issued_Date, p[7] AS Credit_Card_Name, p[8] AS First_Name,
          p[9] AS Last_Name, p[10] AS IssuerName, p[11] AS CardType,
          replace(replace({_strip('p[3]')}, ' ', ''), '-', '') AS digits
-  FROM (SELECT *, string_split(line, ',') AS p FROM card_lines)
+  FROM (SELECT *, string_split(line, ',') AS p FROM {source})
   WHERE p[1] IS DISTINCT FROM 'transaction_id'
 ),
 routed AS (
@@ -143,6 +147,14 @@ routed AS (
   FROM cards c
 )"""
 
+
+_CARD_ROUTE = _card_route("card_lines")
+
+_CARD_FIELDS = (
+    "transaction_id, event_timestamp, Card_Number, CVV, ExpiryDate, Issued_Date, Credit_Card_Name, "
+    "First_Name, Last_Name, IssuerName, CardType"
+)
+
 # Mean price per ticker and 60 s window over strictly parsed ticks.
 MEAN_PRICE_PER_TICKER_MINUTE = f"""
 WITH {_TIMED_TICKS}
@@ -479,3 +491,347 @@ WITH first AS (
 SELECT event_id AS notice_id, 'gs://' || event_type || '/' || CAST(event_id AS VARCHAR) || '.csv' AS path
 FROM first WHERE event_id % 7 <> 0 AND event_id % 11 <> 0 AND length(event_type) > 0
 """
+
+
+def _decoded_notices(source: str) -> str:
+    """CTE ``located``: every row of ``source`` with its decoded bucket and
+    name (null when the payload is not usable)."""
+    return f"""
+located AS (
+  SELECT notice_id, publish_time, topic,
+         CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.bucket') = 'VARCHAR'
+              THEN json_extract_string(doc, '$.bucket') END AS raw_bucket,
+         CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.name') = 'VARCHAR'
+              THEN json_extract_string(doc, '$.name') END AS raw_name
+  FROM (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS doc
+        FROM (SELECT *, try(decode(payload)) AS txt FROM {source}))
+),
+rows_decoded AS (
+  SELECT notice_id, publish_time, topic,
+         CASE WHEN length(raw_bucket) > 0 AND length(raw_name) > 0 THEN raw_bucket END AS bucket,
+         CASE WHEN length(raw_bucket) > 0 AND length(raw_name) > 0 THEN raw_name END AS name
+  FROM located
+)"""
+
+
+_ALL_LINES = """
+all_lines AS (
+  SELECT 'transactions' AS topic, bucket, object_name, line_no, line, landed_at FROM txn_lines
+  UNION ALL SELECT 'ticks', bucket, object_name, line_no, line, landed_at FROM tick_lines
+  UNION ALL SELECT 'cards', bucket, object_name, line_no, line, landed_at FROM card_lines
+)"""
+
+# Lines of every object a usable notice names, once per notice.
+NOTIFIED_LINES = f"""
+WITH {_NOTICES}, {_ALL_LINES}
+SELECT u.notice_id, u.topic, l.bucket, l.object_name, l.line_no, l.line, u.publish_time AS arrival
+FROM usable u JOIN all_lines l ON l.topic = u.topic AND l.bucket = u.bucket AND l.object_name = u.name
+"""
+
+# Non-header lines of the three line tables.
+NON_HEADER_LINES = """
+SELECT 'txn_lines' AS source, bucket, object_name, line_no, line FROM txn_lines
+WHERE split_part(line, ',', 1) <> 'transaction_id'
+UNION ALL
+SELECT 'tick_lines', bucket, object_name, line_no, line FROM tick_lines WHERE split_part(line, ',', 1) <> 'timestamp'
+UNION ALL
+SELECT 'card_lines', bucket, object_name, line_no, line FROM card_lines WHERE split_part(line, ',', 1) <> 'transaction_id'
+"""
+
+# Non-header lines each ingest rule rejects.
+REJECTED_INGEST_LINES = f"""
+WITH {_TRANSACTIONS}, {_TOLERANT_TICKS}, {_TIMED_TICKS}
+SELECT 'transactions' AS rule, bucket, object_name, line_no, line FROM txn_lines t
+WHERE split_part(line, ',', 1) <> 'transaction_id'
+  AND NOT EXISTS (SELECT 1 FROM txn a WHERE a.bucket = t.bucket AND a.object_name = t.object_name AND a.line_no = t.line_no)
+UNION ALL
+SELECT 'ticks_tolerant', bucket, object_name, line_no, line FROM tick_lines t
+WHERE split_part(line, ',', 1) <> 'timestamp'
+  AND NOT EXISTS (SELECT 1 FROM tol a WHERE a.bucket = t.bucket AND a.object_name = t.object_name AND a.line_no = t.line_no)
+UNION ALL
+SELECT 'ticks_timed', bucket, object_name, line_no, line FROM tick_lines t
+WHERE split_part(line, ',', 1) <> 'timestamp'
+  AND NOT EXISTS (SELECT 1 FROM ticks a WHERE a.bucket = t.bucket AND a.object_name = t.object_name AND a.line_no = t.line_no)
+"""
+
+# Strict ticks with event time, arrival and lateness in seconds.
+TICK_EVENT_TIMES = f"""
+WITH {_TIMED_TICKS}
+SELECT bucket, object_name, line_no, ticker, price, ts AS event_time, landed_at AS arrival,
+       (epoch_us(timezone('UTC', landed_at)) - epoch_us(ts)) / 1e6 AS lateness_s
+FROM ticks
+"""
+
+# Card rows of eleven fields with card number, CVV and expiry present.
+CARD_ROWS_WITH_REQUIRED_FIELDS = f"""
+WITH {_CARD_ROUTE}
+SELECT bucket, object_name, line_no, {_CARD_FIELDS} FROM cards
+WHERE n = 11 AND length(Card_Number) > 0 AND length(CVV) > 0 AND length(ExpiryDate) > 0
+"""
+
+# Card rows of eleven fields with an allowed issuer.
+CARD_ROWS_WITH_ALLOWED_ISSUER = f"""
+WITH {_CARD_ROUTE}
+SELECT bucket, object_name, line_no, {_CARD_FIELDS} FROM cards c
+WHERE n = 11 AND EXISTS (SELECT 1 FROM lookups l WHERE l.list_name = 'issuer' AND l.valid AND l.key_value = c.IssuerName)
+"""
+
+# Card rows of eleven fields with an allowed issuer and card type.
+CARD_ROWS_WITH_ALLOWED_ISSUER_AND_TYPE = f"""
+WITH {_CARD_ROUTE}
+SELECT bucket, object_name, line_no, {_CARD_FIELDS} FROM cards c
+WHERE n = 11 AND EXISTS (SELECT 1 FROM lookups l WHERE l.list_name = 'issuer' AND l.valid AND l.key_value = c.IssuerName)
+  AND EXISTS (SELECT 1 FROM lookups l WHERE l.list_name = 'card_type' AND l.valid AND l.key_value = c.CardType)
+"""
+
+# Accepted card lines with typed time and CVV.
+ACCEPTED_CARD_LINES = f"""
+WITH {_CARD_ROUTE}
+SELECT bucket, object_name, line_no, transaction_id, {_card_time('event_timestamp')} AS event_timestamp,
+       Card_Number, CAST(CVV AS BIGINT) AS CVV, ExpiryDate, Issued_Date, Credit_Card_Name, First_Name, Last_Name,
+       IssuerName, CardType, true AS is_luhn_valid
+FROM routed WHERE stage IS NULL
+"""
+
+# Every non-header card line with its fields by position and stage.
+CARD_LINE_FIELDS_AND_STAGES = f"""
+WITH {_CARD_ROUTE}
+SELECT bucket, object_name, line_no, {_CARD_FIELDS}, stage FROM routed
+"""
+
+# Every delivered non-header card line with its fields and stage.
+DELIVERED_CARD_STAGES = f"""
+WITH {_NOTICES},
+delivered AS (
+  SELECT u.notice_id, l.line_no, l.line FROM usable u
+  JOIN card_lines l ON u.topic = 'cards' AND l.bucket = u.bucket AND l.object_name = u.name
+),
+{_card_route("delivered")}
+SELECT notice_id, line_no, {_CARD_FIELDS}, stage FROM routed
+"""
+
+# Cards seen with more than one holder name.
+CARDS_WITH_SEVERAL_HOLDERS = f"""
+WITH {_CARD_ROUTE}
+SELECT digits AS card, list_sort(list_distinct(list(First_Name || ' ' || Last_Name))) AS names, count(*) AS lines
+FROM cards WHERE n = 11 AND length(digits) > 0
+GROUP BY digits HAVING count(DISTINCT (First_Name, Last_Name)) > 1
+"""
+
+# Accepted rows and distinct cards per event day, issuer and card type.
+ACCEPTED_CARDS_PER_DAY = f"""
+WITH {_CARD_ROUTE}
+SELECT CAST({_card_time('event_timestamp')} AS DATE) AS day, IssuerName, CardType,
+       count(*) AS accepted, count(DISTINCT digits) AS cards
+FROM routed WHERE stage IS NULL GROUP BY ALL
+"""
+
+# Accepted uses of a card with at least 5 uses in the closed 10 minutes before.
+FREQUENT_CARD_USES = f"""
+WITH {_CARD_ROUTE},
+acc AS (
+  SELECT bucket, object_name, line_no, digits AS card, transaction_id,
+         {_card_time('event_timestamp')} AS event_timestamp
+  FROM routed WHERE stage IS NULL
+),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY card ORDER BY epoch_us(event_timestamp)
+                           RANGE BETWEEN 600000000 PRECEDING AND CURRENT ROW) AS count_in_span
+  FROM acc
+)
+SELECT bucket, object_name, line_no, card, transaction_id, event_timestamp, count_in_span
+FROM counted WHERE count_in_span >= 5
+"""
+
+# Objects against notices: missing, unannounced, repeated or ok.
+OBJECTS_AGAINST_NOTICES = f"""
+WITH {_NOTICES}, {_ALL_LINES},
+objects AS (SELECT topic AS kind, bucket, object_name, count(*) AS lines FROM all_lines GROUP BY ALL),
+announced AS (
+  SELECT topic AS kind, bucket, name AS object_name, count(DISTINCT notice_id) AS notices
+  FROM usable WHERE topic IN ('transactions', 'ticks', 'cards') GROUP BY ALL
+)
+SELECT coalesce(o.kind, a.kind) AS kind, coalesce(o.bucket, a.bucket) AS bucket,
+       coalesce(o.object_name, a.object_name) AS object_name,
+       coalesce(a.notices, 0) AS notices, coalesce(o.lines, 0) AS lines,
+       CASE WHEN coalesce(o.lines, 0) = 0 THEN 'missing'
+            WHEN coalesce(a.notices, 0) = 0 THEN 'unannounced'
+            WHEN a.notices > 1 THEN 'repeated' ELSE 'ok' END AS status
+FROM objects o FULL OUTER JOIN announced a
+  ON o.kind = a.kind AND o.bucket = a.bucket AND o.object_name = a.object_name
+"""
+
+# Notices per topic and publish day: messages, redeliveries, unusable, objects.
+NOTICE_FEED_PER_DAY = f"""
+WITH {_decoded_notices("bucket_notices")},
+per_id AS (
+  SELECT topic, CAST(timezone('UTC', publish_time) AS DATE) AS day, notice_id, count(*) AS copies,
+         min(bucket) AS bucket, min(name) AS name
+  FROM rows_decoded GROUP BY ALL
+),
+per_object AS (
+  SELECT topic, day, count(*) AS objects, count(*) FILTER (WHERE ids > 1) AS repeated_objects
+  FROM (SELECT topic, day, bucket, name, count(*) AS ids FROM per_id WHERE bucket IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT p.topic, p.day, sum(copies) AS messages, count(*) AS distinct_ids, sum(copies) - count(*) AS redelivered,
+       count(*) FILTER (WHERE bucket IS NULL) AS unusable,
+       coalesce(any_value(o.objects), 0) AS objects, coalesce(any_value(o.repeated_objects), 0) AS repeated_objects
+FROM per_id p LEFT JOIN per_object o ON o.topic = p.topic AND o.day = p.day
+GROUP BY p.topic, p.day
+"""
+
+# Typed transactions with their UTC day.
+TRANSACTIONS_BY_DAY = f"""
+WITH {_TRANSACTIONS}
+SELECT transaction_id, user_id, amount, currency, transaction_type, transaction_time, merchant, location, status,
+       CAST(transaction_time AS DATE) AS txn_day
+FROM txn
+"""
+
+# Typed transactions of 2024-05-06 to 2024-05-12.
+TRANSACTIONS_OF_FIRST_WEEK = f"""
+WITH {_TRANSACTIONS}
+SELECT transaction_id, user_id, amount, currency, transaction_type, transaction_time, merchant, location, status,
+       CAST(transaction_time AS DATE) AS txn_day
+FROM txn WHERE CAST(transaction_time AS DATE) BETWEEN DATE '2024-05-06' AND DATE '2024-05-12'
+"""
+
+# Typed transactions of every line a usable transactions notice delivers.
+DELIVERED_TRANSACTIONS = f"""
+WITH {_NOTICES},
+delivered AS (
+  SELECT l.* FROM usable u
+  JOIN txn_lines l ON u.topic = 'transactions' AND l.bucket = u.bucket AND l.object_name = u.name
+),
+parsed AS (
+  SELECT p[1] AS transaction_id, p[2] AS user_id, {_decimal('p[3]')} AS amount, p[4] AS currency,
+         p[5] AS transaction_type, {_iso_time('p[6]')} AS transaction_time, p[7] AS merchant,
+         p[8] AS location, p[9] AS status
+  FROM (SELECT *, string_split(line, ',') AS p FROM delivered) WHERE len(p) >= 9
+)
+SELECT *, CAST(transaction_time AS DATE) AS txn_day FROM parsed
+WHERE amount IS NOT NULL AND transaction_time IS NOT NULL
+"""
+
+# Transactions and amount per user, day and currency.
+SPEND_PER_USER_DAY = f"""
+WITH {_TRANSACTIONS}
+SELECT user_id, CAST(transaction_time AS DATE) AS day, currency, count(*) AS transactions, sum(amount) AS amount_total
+FROM txn GROUP BY ALL
+"""
+
+# Consecutive successful transactions of a user in different places within an hour.
+LOCATION_JUMPS = f"""
+WITH cur AS ({CURRENT_TRANSACTIONS}),
+ordered AS (
+  SELECT user_id, transaction_id, location, transaction_time,
+         lag(transaction_id) OVER w AS from_transaction_id, lag(location) OVER w AS from_location,
+         lag(transaction_time) OVER w AS from_time
+  FROM cur WHERE status = 'SUCCESS'
+  WINDOW w AS (PARTITION BY user_id ORDER BY transaction_time, transaction_id)
+)
+SELECT user_id, from_transaction_id, transaction_id AS to_transaction_id, from_location, location AS to_location,
+       from_time, transaction_time AS to_time, (epoch_us(transaction_time) - epoch_us(from_time)) / 1e6 AS gap_s
+FROM ordered
+WHERE from_transaction_id IS NOT NULL AND location <> from_location
+  AND epoch_us(transaction_time) - epoch_us(from_time) <= 3600000000
+"""
+
+# Per ticker over all strict ticks: ticks, objects, first and last event.
+TICKER_TOTAL_STATE = f"""
+WITH {_TIMED_TICKS}
+SELECT ticker AS Ticker, count(*) AS ticks, count(DISTINCT (bucket, object_name)) AS objects,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ticks GROUP BY ticker
+"""
+
+# Landed objects of the three line tables.
+LANDED_OBJECTS = f"""
+WITH {_ALL_LINES}
+SELECT topic AS kind, bucket, object_name, max(landed_at) AS landed_at, count(*) AS line_count
+FROM all_lines GROUP BY ALL
+"""
+
+_TICK_BATCHES = """
+objs AS (SELECT bucket, object_name, max(landed_at) AS landed_at FROM tick_lines GROUP BY ALL),
+batches AS (
+  SELECT bucket, object_name, row_number() OVER (ORDER BY landed_at, bucket, object_name) - 1 AS batch_id FROM objs
+)"""
+
+# Lenient ticks with the landing-order number of their object.
+TICKS_WITH_BATCH_IDS = f"""
+WITH {_TOLERANT_TICKS}, {_TICK_BATCHES}
+SELECT b.batch_id, t.timestamp, t.ticker, t.price, t.volume FROM tol t JOIN batches b USING (bucket, object_name)
+"""
+
+# Cumulative window means per batch that touches the window.
+CUMULATIVE_WINDOW_MEANS = f"""
+WITH {_TIMED_TICKS}, {_TICK_BATCHES},
+per_batch AS (
+  SELECT b.batch_id, t.ticker, {_window_start('t.ts', 60)} AS window_start, sum(t.price) AS s, count(*) AS n
+  FROM ticks t JOIN batches b USING (bucket, object_name) GROUP BY ALL
+)
+SELECT batch_id, ticker AS Ticker, window_start, window_start + INTERVAL 60 SECOND AS window_end,
+       sum(s) OVER w / sum(n) OVER w AS Avg_Price
+FROM per_batch
+WINDOW w AS (PARTITION BY ticker, window_start ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# All-time totals per ticker after every batch that touches the ticker.
+CUMULATIVE_TICKER_TOTALS = f"""
+WITH {_TOLERANT_TICKS}, {_TICK_BATCHES},
+per_batch AS (
+  SELECT b.batch_id, t.ticker, sum(t.price) AS s FROM tol t JOIN batches b USING (bucket, object_name) GROUP BY ALL
+)
+SELECT batch_id, ticker AS Ticker,
+       round(sum(s) OVER (PARTITION BY ticker ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 4)
+         AS Total_Price
+FROM per_batch
+"""
+
+_PRIOR_MAX = """
+batch_max AS (
+  SELECT b.batch_id, b.bucket, b.object_name, max(t.ts) AS mx
+  FROM batches b LEFT JOIN ticks t USING (bucket, object_name) GROUP BY ALL
+),
+prior AS (
+  SELECT bucket, object_name, batch_id,
+         max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM batch_max
+),
+placed AS (
+  SELECT t.*, p.batch_id, p.prior_max, """ + _window_start("t.ts", 60) + """ AS window_start
+  FROM ticks t JOIN prior p USING (bucket, object_name)
+)"""
+
+# Window means with the count of ticks arriving after their window had passed.
+LATE_WINDOW_MEANS = f"""
+WITH {_TIMED_TICKS}, {_TICK_BATCHES}, {_PRIOR_MAX}
+SELECT ticker AS Ticker, window_start, window_start + INTERVAL 60 SECOND AS window_end, avg(price) AS Avg_Price,
+       count(*) FILTER (WHERE window_start + INTERVAL 60 SECOND <= prior_max) AS late_ticks,
+       max(batch_id) AS last_batch
+FROM placed GROUP BY ALL
+"""
+
+# Window means under a 10 minute watermark.
+WATERMARKED_WINDOW_MEANS = f"""
+WITH {_TIMED_TICKS}, {_TICK_BATCHES}, {_PRIOR_MAX},
+kept AS (
+  SELECT *, (prior_max IS NULL OR window_start + INTERVAL 60 SECOND > prior_max - INTERVAL 600 SECOND) AS k
+  FROM placed
+)
+SELECT ticker AS Ticker, window_start, window_start + INTERVAL 60 SECOND AS window_end,
+       avg(price) FILTER (WHERE k) AS Avg_Price, count(*) FILTER (WHERE k) AS kept,
+       count(*) FILTER (WHERE NOT k) AS dropped
+FROM kept GROUP BY ALL
+"""
+
+# Window means over admitted ticks with a valid tick time.
+ADMITTED_WINDOW_MEANS = f"""
+WITH admitted AS ({ADMITTED_TICKS}),
+timed AS (SELECT *, {_tick_time('timestamp')} AS ts FROM admitted)
+SELECT ticker AS Ticker, {_window_start('ts', 60)} AS window_start,
+       {_window_start('ts', 60)} + INTERVAL 60 SECOND AS window_end, avg(price) AS Avg_Price, count(*) AS ticks
+FROM timed WHERE ts IS NOT NULL GROUP BY ALL
+"""
