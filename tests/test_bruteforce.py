@@ -135,3 +135,31 @@ def test_stream_changelogs_end_at_batch_values(spark, sf001, job, key, reference
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), (k, got[k], v)
+
+
+def test_notice_lag_report_by_brute_force(spark, sf001):
+    from tidewater.plans import landing
+
+    report = {(r.kind, r.day): r for r in landing.notice_lag_report(spark, sf001).collect()}
+    usable = {}
+    for r in landing.notification_paths(spark, sf001).collect():
+        key = (r.topic, r.bucket, r.name)
+        usable[key] = min(usable.get(key, r.publish_time), r.publish_time)
+    expected = defaultdict(list)
+    for kind, table in (("transactions", "txn_lines"), ("ticks", "tick_lines"), ("cards", "card_lines")):
+        objects = {}
+        for r in spark.read.parquet(f"{sf001}/{table}.parquet").select("bucket", "object_name", "landed_at").collect():
+            objects[(r.bucket, r.object_name)] = r.landed_at
+        for (bucket, name), landed in objects.items():
+            first = usable.get((kind, bucket, name))
+            expected[(kind, landed.date())].append(None if first is None else (first - landed).total_seconds())
+    assert set(report) == set(expected)
+    for key, lags in expected.items():
+        got = report[key]
+        timed = sorted(x for x in lags if x is not None)
+        assert got.objects == len(lags) and got.unannounced == len(lags) - len(timed)
+        if timed:
+            assert abs(got.max_lag_s - timed[-1]) < 1e-6
+            assert got.median_lag_s in timed and got.p95_lag_s in timed
+        else:
+            assert got.max_lag_s is None

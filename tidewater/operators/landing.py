@@ -82,3 +82,30 @@ def notice_redeliveries(notices: DataFrame) -> DataFrame:
         F.coalesce(F.col("objects"), F.lit(0)).cast("bigint").alias("objects"),
         F.coalesce(F.col("repeated_objects"), F.lit(0)).cast("bigint").alias("repeated_objects"),
     )
+
+
+def notice_lag_report(usable: DataFrame, lines_by_kind: dict[str, DataFrame]) -> DataFrame:
+    """Per kind and UTC landing day: how long landed objects waited for their
+    first usable notice.
+
+    Objects are joined with the earliest usable notice naming them (both sides
+    reduced to one row per object first). lag_s is publish time minus landing
+    time in seconds; objects never announced are counted, not timed.
+    """
+    first_notice = usable.groupBy(
+        F.col("topic").alias("kind"), "bucket", F.col("name").alias("object_name")
+    ).agg(F.min("publish_time").alias("first_notice"))
+    objects = None
+    for kind, lines in lines_by_kind.items():
+        part = landed_objects(lines, kind).select("kind", "bucket", "object_name", "landed_at")
+        objects = part if objects is None else objects.unionByName(part)
+    joined = objects.join(first_notice, ["kind", "bucket", "object_name"], "left").withColumn(
+        "lag_s", (F.unix_micros("first_notice") - F.unix_micros("landed_at")) / F.lit(1_000_000.0)
+    )
+    return joined.groupBy("kind", F.to_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.count_if(F.col("first_notice").isNull()).alias("unannounced"),
+        F.percentile_approx("lag_s", 0.5, 10_000).alias("median_lag_s"),
+        F.percentile_approx("lag_s", 0.95, 10_000).alias("p95_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+    )

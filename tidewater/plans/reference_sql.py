@@ -835,3 +835,16 @@ SELECT ticker AS Ticker, {_window_start('ts', 60)} AS window_start,
        {_window_start('ts', 60)} + INTERVAL 60 SECOND AS window_end, avg(price) AS Avg_Price, count(*) AS ticks
 FROM timed WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+# Status changes between consecutive versions of each transaction id.
+STATUS_TRANSITIONS = f"""
+WITH {_TRANSACTIONS},
+v AS (
+  SELECT *, lag(status) OVER (PARTITION BY transaction_id ORDER BY landed_at, bucket, object_name, line_no)
+              AS from_status
+  FROM txn
+)
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, currency, from_status, status AS to_status,
+       count(*) AS transitions
+FROM v WHERE from_status IS NOT NULL AND from_status <> status GROUP BY ALL
+"""

@@ -94,3 +94,8 @@ def approx_distinct_users_daily(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions scored against a robust per-user amount model."""
     return tx.transaction_amount_anomalies(_transactions(spark, folder))
+
+
+def transaction_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes between consecutive versions of transactions."""
+    return tx.transaction_status_transitions(_transactions(spark, folder))
