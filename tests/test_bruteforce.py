@@ -163,3 +163,34 @@ def test_notice_lag_report_by_brute_force(spark, sf001):
             assert got.median_lag_s in timed and got.p95_lag_s in timed
         else:
             assert got.max_lag_s is None
+
+
+def test_tick_anomaly_baselines_by_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = ticks.ingest_ticks_timed(spark, folder).collect()
+    by_ticker = defaultdict(list)
+    for r in rows:
+        by_ticker[r.ticker].append((r.ts, r.price))
+    scored = ticks.tick_price_anomalies(spark, folder).collect()
+    assert len(scored) == len(rows)
+    for r in scored:
+        history = [p for t, p in by_ticker[r.Ticker] if 0 < (r.ts - t).total_seconds() <= 3600]
+        assert r.baseline_ticks == len(history)
+        if history:
+            mean = sum(history) / len(history)
+            std = math.sqrt(sum((p - mean) ** 2 for p in history) / len(history))
+            assert abs(r.baseline_mean - mean) <= 1e-9 * max(1.0, abs(mean))
+            assert abs(r.baseline_std - std) <= 1e-6 * max(1.0, std)
+            flagged = len(history) >= 5 and (abs(r.price - mean) > 6 * std if std > 0 else r.price != mean)
+            assert r.is_anomaly == flagged
+        else:
+            assert not r.is_anomaly
+
+
+def test_amount_scores_follow_their_model(spark, sf001):
+    out = transactions.transaction_amount_anomalies(spark, sf001).collect()
+    assert len(out) == transactions.ingest_transactions(spark, sf001).count()
+    for r in out:
+        if r.score is not None and r.expected_amount is not None:
+            assert r.is_anomaly == (r.score > 3.5)
+        assert r.model in ("user", "currency")

@@ -15,6 +15,7 @@ from tidewater.functions.cards import card_digits, card_number_status, is_ascii_
 from tidewater.functions.text import split_fields
 from tidewater.functions.times import card_timestamp
 from tidewater.operators.ingest import drop_header_rows, split_card_fields
+from tidewater.operators.ordering import with_context_copies
 from tidewater.schemas import CARD_COLUMNS, CARD_STAGES
 from tidewater.sources.lookups import allowed_keys
 
@@ -136,14 +137,10 @@ def fields_from_line(table: DataFrame) -> DataFrame:
 def union_rejects(routed: DataFrame) -> DataFrame:
     """All rejected lines as one bag, whatever the stage, with the line text.
 
-    Each stage's branch is filtered from the single classified table, so the
-    bag union costs no extra scan and keeps every duplicate.
+    Every check's failures are one branch of the classified table; their bag
+    union is the rows with a stage, taken in one pass, duplicates kept.
     """
-    branches = [routed.filter(F.col("stage") == s) for s in CARD_STAGES]
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out.select("bucket", "object_name", "line_no", "line", "stage")
+    return routed.filter(F.col("stage").isNotNull()).select("bucket", "object_name", "line_no", "line", "stage")
 
 
 def issuer_allowlist(card_rows: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -292,15 +289,12 @@ def card_velocity(accepted: DataFrame, span_seconds: int = 600, threshold: int =
         card_digits(F.col("Card_Number")).alias("card"),
         F.unix_micros("event_timestamp").alias("_t"),
     ).filter(F.col("_t").isNotNull())
-    rows = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(span_us)))
-    own = rows.withColumn("_own", F.lit(True))
-    context = rows.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
     w = (
         Window.partitionBy("card", "_b")
         .orderBy("_t")
         .rangeBetween(-span_us, Window.currentRow)
     )
-    counted = own.unionByName(context).withColumn("count_in_span", F.count(F.lit(1)).over(w))
+    counted = with_context_copies(rows, "_t", span_us).withColumn("count_in_span", F.count(F.lit(1)).over(w))
     return counted.filter(F.col("_own") & (F.col("count_in_span") >= threshold)).select(
         "bucket", "object_name", "line_no", "card", "transaction_id", "event_timestamp", "count_in_span"
     )

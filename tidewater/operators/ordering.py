@@ -10,6 +10,11 @@ computed in blocks:
   block numbered locally, and a small per-block count table gives offsets;
 * a running value is computed within a block, and the running value of the
   earlier blocks is carried in from a per-block summary table.
+
+The per-block tables have one row per block, so the windows over them are
+small by construction. ``with_context_copies`` serves time-range windows the
+same way: rows are cut into time buckets, each bucket also receiving the rows
+of the bucket before it.
 """
 
 from __future__ import annotations
@@ -103,3 +108,19 @@ def running_along_batches(df: DataFrame, value: str, how: str, out: str,
     else:
         combined = F.greatest("_local", "_carry")
     return joined.withColumn(out, combined).drop("_blk", "_local", "_carry")
+
+
+def with_context_copies(df: DataFrame, time_us: str, span_us: int) -> DataFrame:
+    """Each row twice from one pass: in its own time bucket of ``span_us``
+    (``_own`` true) and, as context, in the next bucket (``_own`` false).
+
+    A range window of at most one span per (key, ``_b``) then sees every row
+    of the span before each own row, while a busy key is spread over many
+    buckets instead of one partition.
+    """
+    b = F.floor(F.col(time_us) / F.lit(span_us))
+    copies = F.array(
+        F.struct(b.alias("_b"), F.lit(True).alias("_own")),
+        F.struct((b + 1).alias("_b"), F.lit(False).alias("_own")),
+    )
+    return df.select("*", F.inline(copies))

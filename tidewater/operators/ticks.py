@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import decimal_number
 from tidewater.functions.times import seconds_between, tick_timestamp, window_end, window_start
+from tidewater.operators.ordering import with_context_copies
 
 DEFAULT_WINDOW_SECONDS = 60
 
@@ -187,11 +188,9 @@ def tick_price_anomalies(ticks: DataFrame, history_seconds: int = 3600, threshol
     span_us = history_seconds * 1_000_000
     rows = ticks.select(
         "bucket", "object_name", "line_no", "ticker", "ts", "price", F.unix_micros("ts").alias("_t")
-    ).withColumn("_b", F.floor(F.col("_t") / F.lit(span_us)))
-    own = rows.withColumn("_own", F.lit(True))
-    context = rows.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
+    )
     w = Window.partitionBy("ticker", "_b").orderBy("_t").rangeBetween(-span_us, -1)
-    scored = own.unionByName(context).select(
+    scored = with_context_copies(rows, "_t", span_us).select(
         "*",
         F.avg("price").over(w).alias("baseline_mean"),
         F.stddev_pop("price").over(w).alias("baseline_std"),
