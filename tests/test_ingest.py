@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 
 from tests.lines import line_table
@@ -102,3 +103,15 @@ def test_card_rows_need_exactly_eleven_fields(spark):
     rows = ingest_card_rows(lines).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == [2, 6]
     assert rows[1].CVV == " " and rows[1].Card_Number == ""
+
+
+def test_jobs_read_times_as_utc_whatever_the_session_zone(spark, sf001):
+    from tidewater.plans import ticks
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    first = ticks.ingest_ticks_timed(spark, sf001).orderBy("bucket", "object_name", "line_no").first()
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    raw = spark.read.parquet(f"{sf001}/tick_lines.parquet").filter(
+        (F.col("bucket") == first.bucket) & (F.col("object_name") == first.object_name) & (F.col("line_no") == first.line_no)
+    ).first().line
+    assert first.ts == dt.datetime.strptime(raw.split(",")[0], "%Y-%m-%d %H:%M:%S")

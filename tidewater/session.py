@@ -17,13 +17,24 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
 
+def ensure_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session time zone to UTC.
+
+    Landed times carry no zone or are converted to UTC, and dates are UTC
+    dates; Spark reads zone-less text and truncates timestamps to dates in the
+    session time zone, so every job runs with it set to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the library relies on to an existing session."""
     for key, value in SESSION_SETTINGS.items():

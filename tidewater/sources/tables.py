@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.session import ensure_utc
+
 # Which line table holds the files of each notification topic.
 TOPIC_TABLES = {
     "transactions": "txn_lines",
@@ -24,6 +26,7 @@ LINE_TABLES = ("txn_lines", "tick_lines", "card_lines")
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the landing zone."""
+    ensure_utc(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return spread(df) if name in LINE_TABLES else df
 
@@ -48,6 +51,9 @@ class LandingZone:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        ensure_utc(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
