@@ -27,26 +27,30 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
+    """Timestamps as naive UTC microseconds, dates as timestamps, arrays as tuples."""
     out = df.copy()
     for c in out.columns:
         s = out[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
-        elif s.dtype == object:
-            sample = s.dropna()
-            if len(sample) and hasattr(sample.iloc[0], "tzinfo") and getattr(sample.iloc[0], "tzinfo", None):
-                out[c] = pd.to_datetime(s, utc=True).dt.tz_localize(None)
-            elif len(sample) and isinstance(sample.iloc[0], (list, tuple)) or (
-                len(sample) and hasattr(sample.iloc[0], "tolist") and not isinstance(sample.iloc[0], str)
-            ):
-                out[c] = s.map(lambda v: None if v is None else tuple(list(v)))
+            continue
+        if s.dtype != object:
+            continue
+        sample = s.dropna()
+        if not len(sample):
+            continue
+        first = sample.iloc[0]
+        if isinstance(first, str):
+            continue
+        if getattr(first, "tzinfo", None) is not None:
+            out[c] = pd.to_datetime(s, utc=True).dt.tz_localize(None)
+        elif hasattr(first, "year"):
+            out[c] = pd.to_datetime(s)
+        elif hasattr(first, "__len__"):
+            out[c] = s.map(lambda v: None if v is None else tuple(list(v)))
     for c in out.columns:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
-        elif out[c].dtype == object:
-            sample = out[c].dropna()
-            if len(sample) and hasattr(sample.iloc[0], "year") and not isinstance(sample.iloc[0], str):
-                out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
     return out
 
 

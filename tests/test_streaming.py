@@ -155,3 +155,16 @@ def test_line_streams_equal_batch_results(spark, scratch):
     assert [(r.user_id, r.transactions, r.amount_total) for r in spend] == [("u1", 2, 11.0)]
     state = {r.Ticker: (r.ticks, r.objects) for r in SnapshotTable(spark, f"{scratch}/state", jobs.GLOBAL_STATE_SCHEMA).read().collect()}
     assert state == {"A": (3, 2), "B": (1, 1)}
+
+
+def test_file_arrivals_emit_each_object_once_across_restarts(spark, scratch):
+    write_file(line_table(spark, {("b", "a.csv"): ["h", "1", "2"]}), f"{scratch}/txn", "1.parquet")
+    write_file(line_table(spark, {("b", "k.csv"): ["x"]}), f"{scratch}/tick", "1.parquet")
+    paths = {"transactions": f"{scratch}/txn", "ticks": f"{scratch}/tick"}
+    out, ck = f"{scratch}/objects", f"{scratch}/ck"
+    run(jobs.file_arrival_stream(spark, paths, out, ck, NOW))
+    run(jobs.file_arrival_stream(spark, paths, out, ck, NOW))
+    write_file(line_table(spark, {("b", "a copy.csv"): ["h", "1", "2"]}), f"{scratch}/txn", "2.parquet")
+    run(jobs.file_arrival_stream(spark, paths, out, ck, NOW))
+    got = sorted((r.kind, r.object_name, r.line_count) for r in BatchTable(spark, out, jobs.OBJECT_SCHEMA).read().collect())
+    assert got == [("ticks", "k.csv", 1), ("transactions", "a copy.csv", 3), ("transactions", "a.csv", 3)]
