@@ -233,7 +233,7 @@ LATE_TICKS_PER_FILE = f"""
 WITH {_TIMED_TICKS}, lagged AS (
   SELECT *, (epoch_us(timezone('UTC', landed_at)) - epoch_us(ts)) / 1e6 AS lag FROM ticks
 )
-SELECT bucket, object_name, max(landed_at) AS landed_at, count(*) AS ticks,
+SELECT bucket, object_name, timezone('UTC', max(landed_at)) AS landed_at, count(*) AS ticks,
        count(*) FILTER (WHERE lag > 3600) AS late, count(*) FILTER (WHERE lag < 0) AS future,
        max(lag) AS max_lag_s
 FROM lagged GROUP BY bucket, object_name
@@ -251,7 +251,7 @@ FROM dated WHERE ts IS NOT NULL GROUP BY ALL
 DISTINCT_TICK_RECORDS = f"""
 WITH {_TOLERANT_TICKS}
 SELECT timestamp, ticker, price + 0.0 AS price, volume + 0.0 AS volume,
-       min(landed_at) AS first_arrival, count(*) AS copies
+       timezone('UTC', min(landed_at)) AS first_arrival, count(*) AS copies
 FROM tol GROUP BY timestamp, ticker, price + 0.0, volume + 0.0
 """
 
@@ -311,7 +311,7 @@ SELECT transaction_id,
        arg_max(merchant, (landed_at, bucket, object_name, line_no)) AS merchant,
        arg_max(location, (landed_at, bucket, object_name, line_no)) AS location,
        arg_max(status, (landed_at, bucket, object_name, line_no)) AS status,
-       max(landed_at) AS landed_at, count(*) AS versions
+       timezone('UTC', max(landed_at)) AS landed_at, count(*) AS versions
 FROM txn GROUP BY transaction_id
 """
 
@@ -411,7 +411,9 @@ usable AS (SELECT * FROM located WHERE length(bucket) > 0 AND length(name) > 0)"
 # Usable notices with the path of the object each names.
 NOTICE_PATHS = f"""
 WITH {_NOTICES}
-SELECT notice_id, publish_time, topic, bucket, name, 'gs://' || bucket || '/' || name AS path FROM usable
+SELECT notice_id, timezone('UTC', publish_time) AS publish_time, topic, bucket, name,
+       'gs://' || bucket || '/' || name AS path
+FROM usable
 """
 
 # Stand-in ticks from events: mean price per ticker and 60 s / 3600 s window.
@@ -524,7 +526,7 @@ all_lines AS (
 # Lines of every object a usable notice names, once per notice.
 NOTIFIED_LINES = f"""
 WITH {_NOTICES}, {_ALL_LINES}
-SELECT u.notice_id, u.topic, l.bucket, l.object_name, l.line_no, l.line, u.publish_time AS arrival
+SELECT u.notice_id, u.topic, l.bucket, l.object_name, l.line_no, l.line, timezone('UTC', u.publish_time) AS arrival
 FROM usable u JOIN all_lines l ON l.topic = u.topic AND l.bucket = u.bucket AND l.object_name = u.name
 """
 
@@ -557,7 +559,7 @@ WHERE split_part(line, ',', 1) <> 'timestamp'
 # Strict ticks with event time, arrival and lateness in seconds.
 TICK_EVENT_TIMES = f"""
 WITH {_TIMED_TICKS}
-SELECT bucket, object_name, line_no, ticker, price, ts AS event_time, landed_at AS arrival,
+SELECT bucket, object_name, line_no, ticker, price, ts AS event_time, timezone('UTC', landed_at) AS arrival,
        (epoch_us(timezone('UTC', landed_at)) - epoch_us(ts)) / 1e6 AS lateness_s
 FROM ticks
 """
@@ -749,7 +751,7 @@ FROM ticks GROUP BY ticker
 # Landed objects of the three line tables.
 LANDED_OBJECTS = f"""
 WITH {_ALL_LINES}
-SELECT topic AS kind, bucket, object_name, max(landed_at) AS landed_at, count(*) AS line_count
+SELECT topic AS kind, bucket, object_name, timezone('UTC', max(landed_at)) AS landed_at, count(*) AS line_count
 FROM all_lines GROUP BY ALL
 """
 
