@@ -110,11 +110,17 @@ class BatchTable:
         parts = (*self.partition_cols, "batch_id")
         cols = [f.name for f in self.schema.fields if f.name not in parts]
         out = df.select(*cols, *parts)
+        cached = None
         if self.sort_cols:
             # Range partitioning spreads a large partition value (a busy day)
-            # over several tasks while keeping each written file sorted.
-            out = out.repartitionByRange(*parts, *self.sort_cols).sortWithinPartitions(*parts, *self.sort_cols)
+            # over several tasks while keeping each written file sorted. Its
+            # boundaries come from a sampling pass over the input, so the
+            # input (one micro-batch) is kept rather than computed twice.
+            cached = out.persist()
+            out = cached.repartitionByRange(*parts, *self.sort_cols).sortWithinPartitions(*parts, *self.sort_cols)
         out.write.mode("overwrite").partitionBy(*parts).parquet(tmp)
+        if cached is not None:
+            cached.unpersist()
         written: set[int] = set()
         for leaf in self._leaves(tmp, len(parts)):
             batch_id = int(leaf.rsplit("batch_id=", 1)[1])
