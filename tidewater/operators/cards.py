@@ -17,7 +17,7 @@ from tidewater.functions.times import card_timestamp
 from tidewater.operators.ingest import drop_header_rows, split_card_fields
 from tidewater.operators.ordering import with_context_copies
 from tidewater.schemas import CARD_COLUMNS, CARD_STAGES
-from tidewater.sources.lookups import allowed_keys
+from tidewater.sources.lookups import allowed_key_tables, allowed_keys
 
 # Reason text per stage. Reasons name the check only: they never embed the
 # row, so a card number or CVV cannot leak into the dead-letter table.
@@ -46,8 +46,9 @@ def route_valid_invalid(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     ``lookups`` is the output of ``lookup_table_load``. Other input columns are
     kept. Lines with too few fields have the missing fields null.
     """
-    issuers = allowed_keys(lookups, "issuer", "IssuerName").withColumn("_issuer_ok", F.lit(True))
-    types = allowed_keys(lookups, "card_type", "CardType").withColumn("_type_ok", F.lit(True))
+    issuer_keys, type_keys = allowed_key_tables(lookups)
+    issuers = issuer_keys.withColumn("_issuer_ok", F.lit(True))
+    types = type_keys.withColumn("_type_ok", F.lit(True))
     rows = split_card_fields(drop_header_rows(lines, "cards"))
     rows = rows.join(issuers, "IssuerName", "left").join(types, "CardType", "left")
     status = card_number_status(F.col("Card_Number"))
@@ -152,10 +153,9 @@ def issuer_allowlist(card_rows: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def card_type_allowlist(card_rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Issuer-approved card rows whose CardType is an allowed type key."""
-    approved = issuer_allowlist(card_rows, lookups)
-    return approved.join(allowed_keys(lookups, "card_type", "CardType"), "CardType", "left_semi").select(
-        *card_rows.columns
-    )
+    issuers, types = allowed_key_tables(lookups)
+    approved = card_rows.join(issuers, "IssuerName", "left_semi")
+    return approved.join(types, "CardType", "left_semi").select(*card_rows.columns)
 
 
 def require_fields(card_rows: DataFrame) -> DataFrame:

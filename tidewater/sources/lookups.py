@@ -43,11 +43,27 @@ def lookup_table_load(issuer_flags: DataFrame, card_type_flags: DataFrame) -> Da
     )
 
 
-def allowed_keys(lookups: DataFrame, list_name: str, as_column: str) -> DataFrame:
-    """Distinct keys of one list whose flag is true, ready to join on."""
-    keys = (
+def _keys(lookups: DataFrame, list_name: str, as_column: str) -> DataFrame:
+    return (
         lookups.filter((F.col("list_name") == list_name) & F.col("valid"))
         .select(F.col("key_value").alias(as_column))
         .distinct()
     )
-    return sized_broadcast(keys, MAX_BROADCAST_KEYS)
+
+
+def allowed_keys(lookups: DataFrame, list_name: str, as_column: str) -> DataFrame:
+    """Distinct keys of one list whose flag is true, ready to join on."""
+    return sized_broadcast(_keys(lookups, list_name, as_column), MAX_BROADCAST_KEYS)
+
+
+def allowed_key_tables(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Allowed issuer keys (as IssuerName) and card-type keys (as CardType).
+
+    One row count over both lists bounds the size of each; within the bound
+    both are broadcast, above it both are joined by shuffle.
+    """
+    issuers = _keys(lookups, "issuer", "IssuerName")
+    types = _keys(lookups, "card_type", "CardType")
+    if lookups.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        return F.broadcast(issuers), F.broadcast(types)
+    return issuers, types
