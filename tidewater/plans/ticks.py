@@ -125,8 +125,7 @@ def dedup_windowed_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated fingerprints with copies, files, arrival span and admissions."""
-    fingerprinted = dd.fingerprint_records(_tolerant(spark, folder))
-    return dd.fingerprint_repeat_report(fingerprinted, dedup_with_ttl(spark, folder))
+    return dd.fingerprint_repeat_report(dd.fingerprint_records(_tolerant(spark, folder)))
 
 
 def approx_distinct_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
