@@ -41,7 +41,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, id_col: str
     found = hits.distinct().groupBy("id", "text_hash", "item", "item_hash").agg(F.collect_set("shift").alias("shifts"))
     known = items.withColumn("item_hash", F.xxhash64("item_words"))
     found = found.join(known, ["item", "item_hash"])
-    held = texts.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["id", "text_hash"])
+    held = texts.withColumn("text_hash", F.xxhash64("text"))
     found = found.withColumnRenamed("id", "found_id").withColumnRenamed("text_hash", "found_hash")
     pairs = held.join(found, held["id"].eqNullSafe(found["found_id"]) & (held["text_hash"] == found["found_hash"]))
     in_place = bound(plain_words(F.col("text")), lambda w: F.size(F.filter(

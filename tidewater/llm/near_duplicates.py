@@ -7,12 +7,13 @@ number of bits that differ between two sketches estimates a high similarity
 closely, so few false candidates are left to compare on their full sets.
 
 Documents with the same set are one node. Inside a band bucket only a spanning
-tree is compared first; of what that leaves apart, every pair whose sketches
-allow a link is compared too. So tight groups cost a number of comparisons in
-proportion to their size, and no link between different sets is skipped.
+tree is compared first. Where that leaves a bucket in several components,
+members whose sketches allow a link into another component are compared on their
+full sets, too. So no link between different sets is skipped, and a bucket
+yields no more links than it has members.
 
-Large buckets are cut into blocks, and pairs of blocks are compared in tasks of
-their own. Null and empty texts have no shingles and no links. A row without an
+Large buckets are cut into blocks, by members and by shingles, and pairs of
+blocks are compared in tasks of their own. Null and empty texts have no shingles and no links. A row without an
 id is kept and linked with nothing. Repeated rows get equal results. Other
 columns are ignored.
 """
@@ -32,7 +33,7 @@ from tidewater.llm.textarrays import mixed, shingle_hashes, utf8, word_hashes
 SHINGLE = 5
 BANDS, ROWS = 32, 4
 SAMPLES, SKETCH_BITS = 256, 1024
-BLOCK = 1_000
+BLOCK, BLOCK_SHINGLES = 1_000, 2_000_000
 SALTS = 16
 
 _rng = np.random.default_rng(5)
@@ -101,9 +102,9 @@ def described(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _buckets(nodes: DataFrame) -> DataFrame:
     """Distinct groups (``ids``) of nodes that share a band key, large ones as pairs of blocks."""
-    members = nodes.select("id", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = nodes.select("id", "n_shingles", F.explode("bands").alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).where("n > 1")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.least("n", F.col("s") / BLOCK_SHINGLES))).cast("int")
     members = members.join(shared, "key").select("key", "id", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     groups = members.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
@@ -121,43 +122,98 @@ def _tree(apart: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
     return a[fit], b[fit]
 
 
-def _across(apart: np.ndarray, limit: float, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of different components that the sketches allow."""
-    return np.nonzero(np.triu((apart <= limit) & (component[:, None] != component[None, :]), 1))
-
-
-def _candidates(groups: DataFrame, nodes: DataFrame, limit: float, components: DataFrame | None) -> DataFrame:
-    """Pairs (``a`` < ``b``) to compare; within the tree of each group, or across given components."""
-    tree = components is None
+def _grouped(groups: DataFrame, nodes: DataFrame, components: DataFrame | None = None) -> DataFrame:
+    """Each group's key and members (``m``): ids, sketches and components; groups of one component are left out."""
     members = groups.select(F.xxhash64("ids").alias("g"), F.explode("ids").alias("id")).join(nodes.select("id", "sketch"), "id")
-    if tree:
+    if components is None:
         members = members.withColumn("component", F.col("id"))
     else:
         members = members.join(components, members["id"] == components["node"], "left").select(
             "g", "id", "sketch", F.coalesce("component", "id").alias("component"))
-    packed = members.groupBy("g").agg(F.collect_list(F.struct("id", "sketch", "component")).alias("m"),
-                                      F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("m")
+    return members.groupBy("g").agg(
+        F.collect_list(F.struct("id", "sketch", "component")).alias("m"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("g", "m")
+
+
+def _differences(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For every group its ids, their components and the bits in which each two sketches differ."""
+    inner = lists.flatten()
+    ids, component = (inner.field(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+    sketches = np.frombuffer(b"".join(inner.field(1).to_pylist()), np.uint64).reshape(len(ids), -1)
+    ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
+    for start, end in zip(ends[:-1], ends[1:]):
+        order = start + np.argsort(ids[start:end])
+        apart = np.zeros((len(order), len(order)), np.int32)
+        for word in sketches[order].T:
+            apart += np.bitwise_count(word[:, None] ^ word[None, :])
+        yield ids[order], component[order], apart
+
+
+def _trees(groups: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) that would span each group, where the sketches allow them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(0)
-            inner = lists.flatten()
-            ids, component = (inner.field(i).to_numpy(zero_copy_only=False) for i in (0, 2))
-            sketches = np.frombuffer(b"".join(inner.field(1).to_pylist()), np.uint64).reshape(len(ids), -1)
-            ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
-            for start, end in zip(ends[:-1], ends[1:]):
-                order = start + np.argsort(ids[start:end])
-                s = sketches[order]
-                apart = np.zeros((len(s), len(s)), np.int32)
-                for word in s.T:
-                    apart += np.bitwise_count(word[:, None] ^ word[None, :])
-                a, b = _tree(apart, limit) if tree else _across(apart, limit, component[order])
-                one, two = ids[order][a], ids[order][b]
-                for at in range(0, len(a), 100_000):
-                    x, y = one[at:at + 100_000], two[at:at + 100_000]
-                    yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+            for ids, _, apart in _differences(batch.column(1)):
+                one, two = (ids[i] for i in _tree(apart, limit))
+                yield pa.record_batch([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
+
+    return _grouped(groups, nodes).mapInArrow(run, "a long, b long").distinct()
+
+
+def _undecided(groups: DataFrame, nodes: DataFrame, limit: float, components: DataFrame) -> DataFrame:
+    """Members (``g``, ``id``, ``component``) whose sketches allow a link into another component of their group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for g, (ids, component, apart) in zip(batch.column(0).to_pylist(), _differences(batch.column(1))):
+                near = ((apart <= limit) & (component[:, None] != component[None, :])).any(1)
+                yield pa.record_batch([pa.array(np.full(near.sum(), g)), pa.array(ids[near]), pa.array(component[near])], ["g", "id", "component"])
+
+    return _grouped(groups, nodes, components).mapInArrow(run, "g long, id long, component long")
+
+
+def joining_links(ids: list[int], component: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join the components of a group wherever two of their sets are alike enough."""
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    component = np.unique(component, return_inverse=True)[1]
+    largest = np.bincount(component).argmax()
+    for i in np.flatnonzero(component != largest):  # two members of the largest one need no comparison
+        held = np.zeros(codes.max() + 1, bool)
+        held[codes[starts[i]:starts[i] + sizes[i]]] = True
+        common = np.add.reduceat(held[codes].astype(np.int64), starts)
+        alike = 100 * common >= percent * (sizes[i] + sizes - common)
+        for j in np.flatnonzero(alike & (component != component[i])):
+            if component[j] != component[i]:
+                yield ids[i], ids[j]
+                component[component == component[j]] = component[i]
+
+
+def _joined(undecided: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between components, from the full sets of each group's undecided members."""
+    rows = undecided.join(texts, "id").select("g", "id", "component", "text").repartition("g").sortWithinPartitions("g", "id")
+
+    def links(group: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        ids, component, sets = zip(*group)
+        found = list(joining_links(ids, np.array(component), sets, percent))
+        return pa.record_batch([pa.array([x for x, _ in found], pa.int64()), pa.array([y for _, y in found], pa.int64())], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, group = None, []
+        for batch in batches:
+            text, ends = utf8(batch.column(3))
+            for g, i, c, start, end in zip(*(batch.column(k).to_pylist() for k in range(3)), ends[:-1], ends[1:]):
+                if g != current and group:
+                    yield links(group)
+                    group = []
+                current = g
+                group.append((i, c, shingles(text[start:end])))
+        if group:
+            yield links(group)
 
-    return packed.mapInArrow(run, "a long, b long").distinct()
+    return rows.mapInArrow(run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -209,21 +265,20 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 75, id_col: str
     linkable = everything.where("id is not null and n_shingles > 0")
     classes = linkable.groupBy("set_key").agg(F.min("id").alias("node"))
     nodes = linkable.join(classes, (linkable["set_key"] == classes["set_key"]) & (linkable["id"] == classes["node"])).select(
-        "id", "bands", "sketch").dropDuplicates(["id"])
+        "id", "n_shingles", "bands", "sketch").dropDuplicates(["id"])
     nodes = stored(nodes, "nodes")
     groups = stored(_buckets(nodes), "groups")
     limit = most_differing_bits(percent / 100)
 
-    def texts(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    def texts(wanted: DataFrame) -> DataFrame:
         rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        return rows.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+        return rows.join(wanted.distinct(), "id", "left_semi").dropDuplicates(["id"])
 
-    near = stored(_candidates(groups, nodes, limit, None), "near")
-    links = stored(_confirmed(near, texts(near), percent), "near_links")
+    near = stored(_trees(groups, nodes, limit), "near")
+    links = stored(_confirmed(near, texts(near.select(F.explode(F.array("a", "b")).alias("id"))), percent), "near_links")
     components = connected_components(links, f"{folder}/first")
-    more = stored(_candidates(groups, nodes, limit, components).join(near, ["a", "b"], "left_anti"), "across")
-    links = links.union(_confirmed(more, texts(more), percent))
+    undecided = stored(_undecided(groups, nodes, limit, components), "undecided")
+    links = links.union(_joined(undecided, texts(undecided.select("id")), percent))
     components = connected_components(links, f"{folder}/last")
 
     labelled = classes.join(components.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").select(

@@ -8,9 +8,9 @@ so a run of neighbours travels as one row. Digits that only one document has
 are dropped before any text moves. What is left is sent to tasks by digit and
 sorted there eight bytes at a time, singletons leaving after every pass.
 
-Equal runs inside one batch are settled on the spot, and digits that a sample
-shows to be very common are spread by whole strings, so that no passage, however
-common, gathers in one task.
+Equal runs inside one batch are settled on the spot, and digits whose rows would
+outgrow a task, as a sample shows, are spread by whole strings, so that no
+passage, however common, gathers in one task.
 
 Null texts count as empty; texts shorter than ``length`` stay whole. Rows
 without an id are returned whole and match nothing. Repeated rows do not count
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.textarrays import blocks, mixed, utf8
 
 PIECE = 20
+MOST_ROWS = 1_000_000
 
 _VALUE = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -137,10 +138,13 @@ def _shared(digits: DataFrame, parts: int) -> DataFrame:
     return digits.repartition(parts, route).mapInArrow(run, "id long, digit long")
 
 
-def common_digits(texts: DataFrame, length: int, rows: int = 2_000, share: float = 0.05) -> np.ndarray:
-    """Digits that at least ``share`` of a sample of ``rows`` documents hold; they change only how work is spread."""
-    digits = _digits(texts.limit(rows), length).where("id is not null").groupBy("digit").agg(F.count("*").alias("n"))
-    return np.sort(np.array([r.digit for r in digits.where(F.col("n") >= max(3, share * rows)).select("digit").collect()], np.int64))
+def common_digits(texts: DataFrame, length: int, most_rows: int, sample: int = 2_000) -> np.ndarray:
+    """Digits that more than ``most_rows`` documents hold, judging by a sample; they change only how work is spread."""
+    share = most_rows / max(texts.count(), 1)
+    if share >= 1:
+        return np.zeros(0, np.int64)
+    digits = _digits(texts.limit(sample), length).where("id is not null").groupBy("digit").agg(F.count("*").alias("n"))
+    return np.sort(np.array([r.digit for r in digits.where(F.col("n") >= max(3, share * sample)).select("digit").collect()], np.int64))
 
 
 def _strings(texts: DataFrame, common: np.ndarray, length: int) -> DataFrame:
@@ -249,18 +253,22 @@ def _sorted(strings: DataFrame, parts: int, length: int) -> DataFrame:
     return strings.repartition(parts, "route").mapInArrow(run, "id long, start long, stop long")
 
 
-def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                    most_rows: int = MOST_ROWS) -> DataFrame:
     """Per document: id, ``n_bytes``, removed ``spans`` (start and stop in UTF-8 bytes) and the bytes ``kept``.
 
     A byte is removed if a string of ``length`` bytes covers it that also
-    starts in a document with a smaller id.
+    starts in a document with a smaller id. ``most_rows`` is the number of rows
+    with one digit that a task may get; it changes no result.
     """
     parts = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Both joins below read the same shuffled texts; under a name of their own
+    # the two plans are equal, and Spark shuffles the texts once.
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
     texts = rows.where("id is not null")
-    common = common_digits(texts, length)
+    common = common_digits(texts, length, most_rows)
     shared = _shared(_digits(texts, length), parts).groupBy("id").agg(F.collect_list("digit").alias("digits"))
-    strings = _strings(texts.join(shared, "id").select("id", "text", "digits"), common, length)
+    strings = _strings(texts.join(shared, "id").select("id", "body", "digits"), common, length)
     spans = _sorted(strings, parts, length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,7 +299,7 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
                 yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, struct), pa.array(kept, pa.binary())],
                                       ["id", "n_bytes", "spans", "kept"])
 
-    joined = texts.join(spans, "id", "left").select("id", "text", "found")
-    loose = rows.where("id is null").select("id", "text", F.lit(None).cast("array<struct<start:bigint,stop:bigint>>").alias("found"))
+    joined = texts.join(spans, "id", "left").select("id", "body", "found")
+    loose = rows.where("id is null").select("id", "body", F.lit(None).cast("array<struct<start:bigint,stop:bigint>>").alias("found"))
     out = joined.union(loose).mapInArrow(cut, "id long, n_bytes long, spans array<struct<start:bigint,stop:bigint>>, kept binary")
     return out.withColumnRenamed("id", id_col)
