@@ -12,7 +12,8 @@ from tidewater.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", 8, app_name="tidewater-tests")
+    session = build_session("local[8]", 8, app_name="tidewater-tests", settings={
+        "spark.ui.enabled": "false", "spark.tidewater.scanPartitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-tests-"))

@@ -148,3 +148,14 @@ def test_notice_location(spark, payload, expected):
     df = spark.createDataFrame([(bytearray(payload),)], "p binary")
     row = df.select(notice_location(F.col("p")).alias("l")).first()["l"]
     assert (row["bucket"], row["name"]) == expected
+
+
+def test_text_after_a_document_or_number_is_rejected(spark):
+    from tidewater.functions.cards import is_ascii_digits
+    from tidewater.functions.notices import json_document
+
+    good = '{"bucket": "b", "name": "n"}'
+    rows = spark.createDataFrame([(good,), (f" {good}\n",), (good + " {}",), (good + "}",), (good + " junk}",), (good + ",{}",)], "t string")
+    assert [r[0] for r in rows.select(json_document(F.col("t")).isNotNull()).collect()] == [True, True, False, False, False, False]
+    digits = spark.createDataFrame([("123",), ("123\r",), ("123\n",)], "t string")
+    assert [r[0] for r in digits.select(is_ascii_digits(F.col("t"))).collect()] == [True, False, False]

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.lines import BASE, line_table, notice_payload, notice_rows, write_file
-from tidewater.sinks.tables import BatchTable, SnapshotTable, latest_per_key
+from tidewater.sinks.tables import BatchTable, latest_per_key
 from tidewater.streaming import jobs
 from tidewater.streaming.dedup_state import dedup_stream
 
@@ -136,6 +136,9 @@ def test_card_validation_lands_each_line_once(spark, scratch):
     assert [(r.notice_id, r.line_no, r.CVV) for r in accepted] == [(7, 2, 123)]
     assert sorted((r.line_no, r.stage) for r in dead) == [(3, "luhn"), (4, "parse")]
     assert all("79927398710" not in r.error for r in dead)
+    # No column of the two tables repeats the raw line with its card number and CVV.
+    assert all(text not in str(r) for r in accepted + dead for text in (good, bad))
+    assert "line" not in {*accepted[0].asDict(), *dead[0].asDict()}
 
 
 def test_line_streams_equal_batch_results(spark, scratch):
@@ -153,7 +156,7 @@ def test_line_streams_equal_batch_results(spark, scratch):
     spend = latest_per_key(BatchTable(spark, f"{scratch}/spend", jobs.USER_SPEND_TABLE_SCHEMA).read(),
                            ["user_id", "day", "currency"]).collect()
     assert [(r.user_id, r.transactions, r.amount_total) for r in spend] == [("u1", 2, 11.0)]
-    state = {r.Ticker: (r.ticks, r.objects) for r in SnapshotTable(spark, f"{scratch}/state", jobs.GLOBAL_STATE_SCHEMA).read().collect()}
+    state = {r.Ticker: (r.ticks, r.objects) for r in jobs.global_state(spark, f"{scratch}/state").collect()}
     assert state == {"A": (3, 2), "B": (1, 1)}
 
 
@@ -168,3 +171,55 @@ def test_file_arrivals_emit_each_object_once_across_restarts(spark, scratch):
     run(jobs.file_arrival_stream(spark, paths, out, ck, NOW))
     got = sorted((r.kind, r.object_name, r.line_count) for r in BatchTable(spark, out, jobs.OBJECT_SCHEMA).read().collect())
     assert got == [("ticks", "k.csv", 1), ("transactions", "a copy.csv", 3), ("transactions", "a.csv", 3)]
+
+
+def test_lines_and_notices_in_any_order_while_the_job_runs(spark, scratch):
+    lines, notices, out = f"{scratch}/lines", f"{scratch}/notices", f"{scratch}/out"
+    add = lambda name, i, day: write_file(
+        line_table(spark, {("bk", name): [TXN.format(i=i, u=1, a=5, d=day)]}), lines, f"{i}.parquet")
+    add("a.csv", 1, 6)
+    add_notices(spark, scratch, "n1.parquet", [(1, BASE, "transactions", notice_payload("bk", "a.csv")),
+                                               (2, BASE, "transactions", notice_payload("bk", "early.csv"))])
+    query, = jobs.transaction_etl(spark, notices, lines, out, f"{scratch}/ck")
+    try:
+        query.processAllAvailable()
+        assert [r.transaction_id for r in jobs.transaction_table(spark, out).collect()] == ["t1"]
+        add("early.csv", 2, 7)  # its notice has been read before
+        add("new.csv", 3, 8)
+        add_notices(spark, scratch, "n2.parquet", [
+            (3, BASE - dt.timedelta(days=40), "transactions", notice_payload("bk", "new.csv"))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.transaction_id for r in jobs.transaction_table(spark, out).collect()) == ["t1", "t2", "t3"]
+
+
+def test_object_in_several_files_is_one_object(spark, scratch):
+    ticks = [f"2023-01-01 09:00:1{i},A,20,1" for i in range(4)]
+    whole = line_table(spark, {("b", "k.csv"): ticks})
+    write_file(whole.filter("line_no <= 2"), f"{scratch}/tick", "1.parquet")
+    write_file(whole.filter("line_no > 2"), f"{scratch}/tick", "2.parquet")
+    one = jobs.StreamSettings(trigger={"availableNow": True}, max_files_per_trigger=1)
+    for _ in range(2):
+        run(jobs.file_arrival_stream(spark, {"ticks": f"{scratch}/tick"}, f"{scratch}/objects", f"{scratch}/ck1", one))
+        run(jobs.global_window_state(spark, f"{scratch}/tick", f"{scratch}/state", f"{scratch}/ck2", one))
+    arrivals = BatchTable(spark, f"{scratch}/objects", jobs.OBJECT_SCHEMA).read().collect()
+    assert [(r.object_name, r.line_count) for r in arrivals] == [("k.csv", 4)]
+    assert [(r.ticks, r.objects) for r in jobs.global_state(spark, f"{scratch}/state").collect()] == [(4, 1)]
+
+
+def test_dedup_stream_takes_late_arrivals_and_restarts(spark, scratch):
+    schema = "timestamp string, ticker string, price double, volume double, arrival timestamp"
+    seen = []
+    for i, batch in enumerate([[("X", 0), ("X", 7200)], [("X", 30), ("X", 3600), ("late", 10)], [("X", 7230)]]):
+        rows = [("t", ticker, 1.0, 2.0, BASE + dt.timedelta(seconds=o)) for ticker, o in batch]
+        write_file(spark.createDataFrame(rows, schema), f"{scratch}/staged", f"b{i}.parquet")
+        q = (
+            dedup_stream(spark.readStream.schema(schema).parquet(f"{scratch}/staged"), 60, buckets=2)
+            .writeStream.foreachBatch(lambda df, b: seen.extend((r.ticker, r.arrival) for r in df.collect()))
+            .option("checkpointLocation", f"{scratch}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+    assert sorted((k, int((t - BASE).total_seconds())) for k, t in seen) == [("X", 0), ("X", 3600), ("X", 7200), ("late", 10)]

@@ -15,7 +15,7 @@ def card_digits(card_number: Column) -> Column:
 
 def is_ascii_digits(c: Column) -> Column:
     """True for non-empty text made only of ASCII 0-9."""
-    return c.rlike("^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def card_number_status(card_number: Column) -> Column:

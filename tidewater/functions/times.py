@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 _ISO = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d+))?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Tick time: year-month-day hour:minute:second, numbers with or without
 # leading zeros, one space, nothing else.
-_TICK = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+_TICK = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 
 # Card event time: padded yyyy-MM-dd HH:mm:ss, 'T' allowed for the space.
-_CARD = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+_CARD = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
 def iso_timestamp(text: Column) -> Column:

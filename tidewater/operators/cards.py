@@ -119,22 +119,6 @@ def dead_letter_records(routed: DataFrame) -> DataFrame:
     )
 
 
-def with_source_line(routed: DataFrame, form) -> DataFrame:
-    """Apply an output form (``accepted_records`` or ``dead_letter_records``)
-    and keep the line as landed, for audits and reprocessing."""
-    return form(routed.withColumnRenamed("line", "_line")).withColumnRenamed("_line", "line")
-
-
-def fields_from_line(table: DataFrame) -> DataFrame:
-    """Replace the 11 card columns with the text fields of the kept line."""
-    parts = split_fields(F.col("line"))
-    out = table.drop(*CARD_COLUMNS).withColumn("_parts", parts)
-    return out.select(
-        *[c for c in out.columns if c != "_parts"],
-        *[F.get(F.col("_parts"), i).alias(c) for i, c in enumerate(CARD_COLUMNS)],
-    )
-
-
 def union_rejects(routed: DataFrame) -> DataFrame:
     """All rejected lines as one bag, whatever the stage, with the line text.
 

@@ -119,18 +119,12 @@ def accepted_cards_daily(spark: SparkSession, folder: str) -> DataFrame:
 def card_validation_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Revalidate every landed card line and replace both card tables.
 
-    The lines are classified once (the allow-lists are broadcast, the lines
-    are not shuffled); the accepted and dead-letter tables are overwritten
-    from that one result, so a rerun gives the same two tables.
+    The accepted and dead-letter tables are overwritten from the same lines and
+    lists, so a rerun gives the same two tables. The report shows every line's
+    fields as landed, which neither table holds.
     """
-    zone = LandingZone(spark, folder)
     base = output or f"{run_folder(spark, 'card_validation_backfill')}"
-    routed = routed_lines(zone).persist()
-    ops.with_source_line(routed, ops.accepted_records).write.mode("overwrite").parquet(f"{base}/accepted")
-    ops.with_source_line(routed, ops.dead_letter_records).write.mode("overwrite").parquet(f"{base}/dead_letter")
-    routed.unpersist()
-    accepted = spark.read.parquet(f"{base}/accepted").select(*KEYS, "line", F.lit(None).cast("string").alias("stage"))
-    dead = spark.read.parquet(f"{base}/dead_letter").select(*KEYS, "line", "stage")
-    # The tables hold typed CVV and time; the report shows the fields as
-    # landed, taken from the kept line.
-    return ops.fields_from_line(accepted.unionByName(dead)).select(*KEYS, *CARD_COLUMNS, "stage")
+    routed = routed_lines(LandingZone(spark, folder))
+    ops.accepted_records(routed).write.mode("overwrite").parquet(f"{base}/accepted")
+    ops.dead_letter_records(routed).write.mode("overwrite").parquet(f"{base}/dead_letter")
+    return routed.select(*KEYS, *CARD_COLUMNS, "stage")

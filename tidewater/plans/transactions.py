@@ -56,9 +56,12 @@ def transaction_backfill(spark: SparkSession, folder: str, output: str | None =
 
 
 def transaction_latest_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Current row per transaction id after merging every landed version."""
+    """Current row per transaction id after merging every landed version.
+
+    Run again on the same ``output``, it adds what has landed since.
+    """
     table = LatestStatusTable(spark, output or f"{run_folder(spark, 'transaction_latest_status')}/latest")
-    table.upsert(_transactions(spark, folder), batch_id=0)
+    table.upsert(_transactions(spark, folder))
     return table.read()
 
 

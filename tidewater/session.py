@@ -43,12 +43,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "tidewater") -> SparkSession:
-    """Create or reuse a session with the library's settings applied."""
+                  app_name: str = "tidewater", settings: dict[str, str] | None = None) -> SparkSession:
+    """Create or reuse a session with the library's settings and further ones applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in (SESSION_SETTINGS | (settings or {})).items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

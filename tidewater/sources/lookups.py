@@ -11,15 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import strip_outer
-from tidewater.operators.joins import sized_broadcast
 
 # The two lists, with the key column each table uses.
 LIST_KEYS = {"issuer": "issuer_name", "card_type": "card_type"}
 
-# Allow-lists are hand-kept and do not grow; above this many keys they are
-# joined by shuffle instead of being broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def flag_is_true(flag) -> F.Column:
     return F.coalesce(F.lower(strip_outer(flag)) == F.lit("true"), F.lit(False))
@@ -43,7 +38,8 @@ def lookup_table_load(issuer_flags: DataFrame, card_type_flags: DataFrame) -> Da
     )
 
 
-def _keys(lookups: DataFrame, list_name: str, as_column: str) -> DataFrame:
+def allowed_keys(lookups: DataFrame, list_name: str, as_column: str) -> DataFrame:
+    """Distinct keys of one list whose flag is true, ready to join on."""
     return (
         lookups.filter((F.col("list_name") == list_name) & F.col("valid"))
         .select(F.col("key_value").alias(as_column))
@@ -51,19 +47,6 @@ def _keys(lookups: DataFrame, list_name: str, as_column: str) -> DataFrame:
     )
 
 
-def allowed_keys(lookups: DataFrame, list_name: str, as_column: str) -> DataFrame:
-    """Distinct keys of one list whose flag is true, ready to join on."""
-    return sized_broadcast(_keys(lookups, list_name, as_column), MAX_BROADCAST_KEYS)
-
-
 def allowed_key_tables(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Allowed issuer keys (as IssuerName) and card-type keys (as CardType).
-
-    One row count over both lists bounds the size of each; within the bound
-    both are broadcast, above it both are joined by shuffle.
-    """
-    issuers = _keys(lookups, "issuer", "IssuerName")
-    types = _keys(lookups, "card_type", "CardType")
-    if lookups.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        return F.broadcast(issuers), F.broadcast(types)
-    return issuers, types
+    """Allowed issuer keys (as IssuerName) and card-type keys (as CardType)."""
+    return allowed_keys(lookups, "issuer", "IssuerName"), allowed_keys(lookups, "card_type", "CardType")

@@ -32,16 +32,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that plans fewer tasks than the cluster has cores.
+    """Spread a line scan over the number of tasks in ``spark.tidewater.scanPartitions``.
 
-    A landing zone of many files already scans in many tasks and is returned
-    as is; only a scan of few large row groups (a small or compacted table)
-    gets a round-robin repartition, so that line parsing uses every core.
+    Unset, the default, scans are left as they are. Setting it helps where a
+    table is one or two large row groups and parsing would keep few cores busy;
+    it costs a shuffle of the lines.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    tasks = df.sparkSession.conf.get("spark.tidewater.scanPartitions", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,8 @@ state in its checkpoint, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,12 @@ from tidewater.operators.cards import (
     accepted_records,
     dead_letter_records,
     route_valid_invalid,
-    with_source_line,
 )
 from tidewater.operators.ingest import ingest_ticks_timed, ingest_ticks_tolerant, ingest_transactions
 from tidewater.operators.transactions import user_daily_spend, with_txn_day
 from tidewater.schemas import CARD_COLUMNS, LINE_SCHEMA, TRANSACTION_COLUMNS
 from tidewater.sinks.layout import TRANSACTION_TABLE_SCHEMA
-from tidewater.sinks.tables import BatchTable, SnapshotTable
+from tidewater.sinks.tables import BatchTable
 from tidewater.sources.lookups import lookup_table_load
 from tidewater.sources.notices import DEFAULT_SCHEME
 from tidewater.sources.tables import spread
@@ -48,12 +48,16 @@ from tidewater.streaming.sources import stream_table
 
 @dataclass
 class StreamSettings:
-    """Settings shared by the streaming jobs."""
+    """Settings shared by the streaming jobs; without a ``trigger`` each job uses its own."""
 
-    trigger: dict = field(default_factory=lambda: {"processingTime": "1 second"})
+    trigger: dict | None = None
     scheme: str = DEFAULT_SCHEME
     max_files_per_trigger: int | None = None
-    redelivery_horizon: str | None = None
+
+
+def _with_trigger(settings: StreamSettings | None, seconds: int = 1) -> StreamSettings:
+    settings = settings or StreamSettings()
+    return settings if settings.trigger else replace(settings, trigger={"processingTime": f"{seconds} seconds"})
 
 
 def _write_or_consume(table: BatchTable, df: DataFrame, batch_id: int) -> None:
@@ -73,7 +77,7 @@ def transaction_etl(spark: SparkSession, notices_path: str, lines_path: str, out
                     settings: StreamSettings | None = None) -> list[StreamingQuery]:
     """Notices on the 'transactions' topic -> typed transactions table,
     partitioned by txn_day and sorted by user and merchant within a day."""
-    settings = settings or StreamSettings()
+    settings = _with_trigger(settings)
     table = BatchTable(spark, output, TRANSACTION_TABLE_SCHEMA, partition_cols=("txn_day",),
                        sort_cols=("user_id", "merchant"))
 
@@ -82,8 +86,8 @@ def transaction_etl(spark: SparkSession, notices_path: str, lines_path: str, out
         _write_or_consume(table, rows, batch_id)
 
     notices = usable_notice_stream(spark, notices_path, "transactions", settings.scheme,
-                                   settings.max_files_per_trigger, settings.redelivery_horizon)
-    return [start_intake(notices, _read_lines(spark, lines_path), handle, f"{checkpoint}/intake", settings.trigger)]
+                                   settings.max_files_per_trigger)
+    return [start_intake(notices, lambda: _read_lines(spark, lines_path), handle, f"{checkpoint}/intake", settings.trigger)]
 
 
 def transaction_table(spark: SparkSession, output: str) -> DataFrame:
@@ -94,7 +98,7 @@ def user_daily_spend_stream(spark: SparkSession, lines_path: str, output: str, c
                             settings: StreamSettings | None = None) -> list[StreamingQuery]:
     """Landed transaction files -> running spend per user, day and currency,
     written as an update-mode changelog per micro-batch."""
-    settings = settings or StreamSettings()
+    settings = _with_trigger(settings)
     table = BatchTable(spark, output, USER_SPEND_TABLE_SCHEMA)
     lines = stream_table(spark, lines_path, LINE_SCHEMA, settings.max_files_per_trigger)
     totals = user_daily_spend(ingest_transactions(lines))
@@ -138,7 +142,7 @@ def ticker_minute_mean(spark: SparkSession, notices_path: str, lines_path: str,
     Two queries share a staging table of parsed ticks: the intake query
     (notices joined with lines) and the windowed aggregation.
     """
-    settings = settings or StreamSettings()
+    settings = _with_trigger(settings)
     staged = BatchTable(spark, f"{output}/_staged_ticks", STAGED_TIMED_SCHEMA)
     changelog = BatchTable(spark, f"{output}/changelog", MEAN_CHANGELOG_SCHEMA)
 
@@ -146,8 +150,8 @@ def ticker_minute_mean(spark: SparkSession, notices_path: str, lines_path: str,
         _write_or_consume(staged, ingest_ticks_timed(lines).select("ts", "ticker", "price"), batch_id)
 
     notices = usable_notice_stream(spark, notices_path, "ticks", settings.scheme,
-                                   settings.max_files_per_trigger, settings.redelivery_horizon)
-    intake = start_intake(notices, _read_lines(spark, lines_path), stage, f"{checkpoint}/intake", settings.trigger)
+                                   settings.max_files_per_trigger)
+    intake = start_intake(notices, lambda: _read_lines(spark, lines_path), stage, f"{checkpoint}/intake", settings.trigger)
     if "availableNow" in settings.trigger:
         intake.awaitTermination()
 
@@ -187,7 +191,7 @@ TOTAL_CHANGELOG_SCHEMA = StructType([
 
 def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str, output: str, checkpoint: str,
                        settings: StreamSettings | None = None, lifetime_seconds: int = 60,
-                       disorder: str = "10 minutes") -> list[StreamingQuery]:
+                       disorder: str = "1 day") -> list[StreamingQuery]:
     """Notices on the 'ticks' topic -> expiring deduplication -> changelog of
     the all-time price total per ticker.
 
@@ -196,7 +200,7 @@ def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str,
     running total. Spark does not allow an aggregation after the stateful
     deduplication in one query, hence the staging table between them.
     """
-    settings = settings or StreamSettings(trigger={"processingTime": "5 seconds"})
+    settings = _with_trigger(settings, 5)
     staged = BatchTable(spark, f"{output}/_staged_ticks", STAGED_TOLERANT_SCHEMA)
     admitted = BatchTable(spark, f"{output}/admitted", ADMITTED_SCHEMA)
     changelog = BatchTable(spark, f"{output}/changelog", TOTAL_CHANGELOG_SCHEMA)
@@ -207,8 +211,8 @@ def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str,
         _write_or_consume(staged, ticks, batch_id)
 
     notices = usable_notice_stream(spark, notices_path, "ticks", settings.scheme,
-                                   settings.max_files_per_trigger, settings.redelivery_horizon)
-    intake = start_intake(notices, _read_lines(spark, lines_path), stage, f"{checkpoint}/intake", settings.trigger)
+                                   settings.max_files_per_trigger)
+    intake = start_intake(notices, lambda: _read_lines(spark, lines_path), stage, f"{checkpoint}/intake", settings.trigger)
     if wait:
         intake.awaitTermination()
 
@@ -246,10 +250,11 @@ def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str,
     return [intake, dedup, total]
 
 
-GLOBAL_STATE_SCHEMA = StructType([
+GLOBAL_PARTIAL_SCHEMA = StructType([
     StructField("Ticker", StringType()),
+    StructField("bucket", StringType()),
+    StructField("object_name", StringType()),
     StructField("ticks", LongType()),
-    StructField("objects", LongType()),
     StructField("first_ts", TimestampType()),
     StructField("last_ts", TimestampType()),
 ])
@@ -257,37 +262,20 @@ GLOBAL_STATE_SCHEMA = StructType([
 
 def global_window_state(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
                         settings: StreamSettings | None = None) -> list[StreamingQuery]:
-    """Landed tick files -> per-ticker state over the whole stream: ticks,
-    objects, first and last event time, one snapshot per micro-batch.
+    """Landed tick files -> per-ticker state over the whole stream.
 
-    Each micro-batch is aggregated as a batch job (partial aggregation per
-    task) and merged into the previous snapshot; an object's lines arrive in
-    one file and hence one micro-batch, so object counts add up.
+    Each micro-batch appends its partial counts per ticker and object;
+    ``global_state`` adds them up. So an object counts once, however its lines
+    are split over files and micro-batches.
     """
-    settings = settings or StreamSettings()
-    state = SnapshotTable(spark, output, GLOBAL_STATE_SCHEMA)
+    settings = _with_trigger(settings)
+    table = BatchTable(spark, output, GLOBAL_PARTIAL_SCHEMA)
     lines = stream_table(spark, lines_path, LINE_SCHEMA, settings.max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ticks = ingest_ticks_timed(batch).persist()
-        partial = ticks.groupBy(F.col("ticker").alias("Ticker")).agg(
-            F.count(F.lit(1)).alias("ticks"),
-            F.count_distinct("bucket", "object_name").alias("objects"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-
-        def merge(previous: DataFrame) -> DataFrame:
-            return previous.unionByName(partial).groupBy("Ticker").agg(
-                F.sum("ticks").cast("bigint").alias("ticks"),
-                F.sum("objects").cast("bigint").alias("objects"),
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-            )
-
-        if not state.apply(batch_id, merge):
-            consume(batch)
-        ticks.unpersist()
+        partial = ingest_ticks_timed(batch).groupBy(F.col("ticker").alias("Ticker"), "bucket", "object_name").agg(
+            F.count(F.lit(1)).alias("ticks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        _write_or_consume(table, partial, batch_id)
 
     q = (
         lines.writeStream.foreachBatch(handle)
@@ -298,6 +286,16 @@ def global_window_state(spark: SparkSession, lines_path: str, output: str, check
     return [q]
 
 
+def global_state(spark: SparkSession, output: str) -> DataFrame:
+    """Per ticker: ticks, objects, first and last event time seen so far."""
+    return BatchTable(spark, output, GLOBAL_PARTIAL_SCHEMA).read().groupBy("Ticker").agg(
+        F.sum("ticks").cast("bigint").alias("ticks"),
+        F.count_distinct("bucket", "object_name").alias("objects"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
 OBJECT_SCHEMA = StructType([
     StructField("kind", StringType()),
     StructField("bucket", StringType()),
@@ -312,7 +310,7 @@ def file_arrival_stream(spark: SparkSession, lines_paths: dict[str, str], output
     """Watched landing folders -> one event per landed object (kind, bucket,
     object, landing time, line count). ``lines_paths`` maps a kind
     ('transactions', 'ticks', 'cards') to its line table location."""
-    settings = settings or StreamSettings()
+    settings = _with_trigger(settings)
     table = BatchTable(spark, output, OBJECT_SCHEMA)
     streams = [
         stream_table(spark, path, LINE_SCHEMA, settings.max_files_per_trigger).withColumn("kind", F.lit(kind))
@@ -323,10 +321,17 @@ def file_arrival_stream(spark: SparkSession, lines_paths: dict[str, str], output
         lines = lines.unionByName(s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        objects = batch.groupBy("kind", "bucket", "object_name").agg(
-            F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("line_count")
-        )
+        # An object's lines may lie in several files: it is emitted with the
+        # first of them, counted over all that have landed, and never again.
+        key = ["kind", "bucket", "object_name"]
+        seen = table.read().filter(F.col("batch_id") != batch_id).select(*key)
+        fresh = batch.select(*key).distinct().join(seen, key, "left_anti")
+        landed = reduce(DataFrame.unionByName, (
+            spark.read.schema(LINE_SCHEMA).parquet(path).withColumn("kind", F.lit(kind)) for kind, path in lines_paths.items()))
+        objects = landed.join(fresh, key, "left_semi").groupBy(*key).agg(
+            F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("line_count"))
         _write_or_consume(table, objects, batch_id)
+        consume(batch)
 
     q = (
         lines.writeStream.foreachBatch(handle)
@@ -344,25 +349,27 @@ def card_validation(spark: SparkSession, notices_path: str, lines_path: str, iss
                     settings: StreamSettings | None = None) -> list[StreamingQuery]:
     """Notices on the 'cards' topic -> every non-header line classified by its
     first failed check, written to an accepted table and a dead-letter table.
+    The fields as landed go to ``<output>_restricted``, a table of its own that
+    only reprocessing should be allowed to read: it shows full card numbers.
 
-    The allow-lists are loaded once when the job starts and broadcast to every
-    micro-batch; card lines are never shuffled.
+    Every micro-batch joins the allow-lists as they were when the job started.
     """
-    settings = settings or StreamSettings()
+    settings = _with_trigger(settings)
     lookups = lookup_table_load(spark.read.parquet(issuer_flags_path), spark.read.parquet(card_type_flags_path))
-    lookups = spark.createDataFrame(lookups.collect(), lookups.schema)
     accepted_table = BatchTable(spark, f"{output}/accepted", ACCEPTED_TABLE_SCHEMA)
     dead_table = BatchTable(spark, f"{output}/dead_letter", DEAD_LETTER_TABLE_SCHEMA)
+    raw_table = BatchTable(spark, f"{output}_restricted", RAW_CARD_SCHEMA)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         routed = route_valid_invalid(lines, lookups).persist()
-        _write_or_consume(accepted_table, with_source_line(routed, accepted_records), batch_id)
-        _write_or_consume(dead_table, with_source_line(routed, dead_letter_records), batch_id)
+        _write_or_consume(accepted_table, accepted_records(routed), batch_id)
+        _write_or_consume(dead_table, dead_letter_records(routed), batch_id)
+        _write_or_consume(raw_table, routed, batch_id)
         routed.unpersist()
 
     notices = usable_notice_stream(spark, notices_path, "cards", settings.scheme,
-                                   settings.max_files_per_trigger, settings.redelivery_horizon)
-    return [start_intake(notices, _read_lines(spark, lines_path), handle, f"{checkpoint}/intake", settings.trigger)]
+                                   settings.max_files_per_trigger)
+    return [start_intake(notices, lambda: _read_lines(spark, lines_path), handle, f"{checkpoint}/intake", settings.trigger)]
 
 
 ACCEPTED_TABLE_SCHEMA = StructType(
@@ -377,7 +384,7 @@ ACCEPTED_TABLE_SCHEMA = StructType(
         StructField(c, TimestampType() if c == "event_timestamp" else LongType() if c == "CVV" else StringType())
         for c in CARD_COLUMNS
     ]
-    + [StructField("is_luhn_valid", BooleanType()), StructField("line", StringType())]
+    + [StructField("is_luhn_valid", BooleanType())]
 )
 
 DEAD_LETTER_TABLE_SCHEMA = StructType(
@@ -393,10 +400,15 @@ DEAD_LETTER_TABLE_SCHEMA = StructType(
         StructField("card_valid", BooleanType()),
         StructField("stage", StringType()),
         StructField("error", StringType()),
-        StructField("line", StringType()),
     ]
 )
 
+RAW_CARD_SCHEMA = StructType(
+    [StructField("notice_id", LongType()), StructField("line_no", IntegerType())]
+    + [StructField(c, StringType()) for c in CARD_COLUMNS]
+    + [StructField("stage", StringType())]
+)
+
 USER_SPEND_TABLE_SCHEMA = StructType([
     StructField("user_id", StringType()),
     StructField("day", DateType()),
