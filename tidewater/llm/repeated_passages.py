@@ -5,8 +5,11 @@ groups that are still equal then are exactly the repeated strings. The most
 significant digit is taken first: the least of the hashed 20-byte pieces inside
 a string, which equal strings share and neighbouring strings mostly share too,
 so a run of neighbours travels as one row. Digits that only one document has
-are dropped before any text moves. What is left is sent to tasks by digit and
-sorted there eight bytes at a time, singletons leaving after every pass.
+are dropped before any text moves. The next digit is a hash of the whole run:
+runs equal in both digits are repeats, and where a digit has one run only,
+nothing is left to sort. What remains, mostly at the edges of repeated passages,
+is sent to tasks by digit and sorted there eight bytes at a time, singletons
+leaving after every pass.
 
 Equal runs inside one batch are settled on the spot, and digits whose rows would
 outgrow a task, as a sample shows, are spread by whole strings, so that no
@@ -38,6 +41,8 @@ _BASE = 0x9E3779B97F4A7C15
 
 def _rolling(text: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes from each position on, built from powers of two."""
+    if len(text) < size:
+        return np.zeros(0, np.uint64)
     part, width, out, done = _VALUE[text], 1, None, 0
     while width <= size:
         if size & width:
@@ -63,13 +68,30 @@ def _least_of(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:len(values) - span + width], values[span - width:]) if span > width else values
 
 
-def runs(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _packed(route: np.ndarray, columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """Rows of whole numbers as one row per task that they go to, held byte by byte, so that they compress well."""
+    part = (mixed(route.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    columns = np.stack([c.astype(np.int64)[order] for c in columns])
+    cells = [np.ascontiguousarray(columns[:, a:b]).view(np.uint8).reshape(len(columns), b - a, 8).transpose(0, 2, 1).tobytes()
+             for a, b in zip(starts, np.append(starts[1:], len(order)))]
+    return pa.record_batch([pa.array(found, pa.int32()), pa.array(cells, pa.binary())], ["part", "cells"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
+    """The columns of all packed rows."""
+    cells = [np.frombuffer(c.as_buffer(), np.uint8).reshape(width, 8, -1).transpose(0, 2, 1) for b in batches for c in b.column(1)]
+    return np.ascontiguousarray(np.concatenate([np.zeros((width, 0, 8), np.uint8), *cells], 1)).view(np.int64)[:, :, 0]
+
+
+def runs(pieces: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Neighbouring strings with one digit: digit, document, first and last start (in the whole buffer)."""
     nothing = np.zeros(0, np.int64)
-    if len(text) < length:
+    if offsets[-1] < length:
         return nothing, nothing, nothing, nothing
     # 48 bits tell digits apart; the rest of the word stays zero and packs well.
-    digit = (_least_of(mixed(_rolling(text, PIECE)), length - PIECE + 1) >> np.uint64(16)).astype(np.int64)
+    digit = (_least_of(mixed(pieces), length - PIECE + 1) >> np.uint64(16)).astype(np.int64)
     document = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = document[:len(digit)] == document[length - 1:]
     changes = np.ones(len(digit), bool)
@@ -81,61 +103,83 @@ def runs(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray
     return digit[first], document[first], first, last
 
 
-def _digits(texts: DataFrame, length: int) -> DataFrame:
-    """Digits of every document; those that two documents of a batch share are ``sure`` to be shared.
-
-    Of these, one row per batch (``id`` null) still tells the other batches.
+def _marks(pieces: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of the ``size`` bytes from each ``first`` on, from pieces that cover them all."""
+    total = mixed(pieces[first + size - PIECE] + size.astype(np.uint64))
+    for k in range(int(size.max(initial=0)) // PIECE):
+        fits = (k + 1) * PIECE <= size
+        total[fits] += mixed(pieces[first[fits] + k * PIECE] ^ np.uint64((k + 1) * _BASE % 2**64))
+    return (mixed(total) >> np.uint64(16)).astype(np.int64)
+
+
+def _compared(digit: np.ndarray, mark: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a smaller id has the same run, and whether the run's digit has other runs, too."""
+    order = np.lexsort((ids, mark, digit))
+    new_digit, new_run = np.ones(len(order), bool), np.ones(len(order), bool)
+    new_digit[1:] = np.diff(digit[order]) != 0
+    new_run[1:] = new_digit[1:] | (np.diff(mark[order]) != 0)
+    later, several = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    later[order] = ids[order] > ids[order][np.flatnonzero(new_run)][np.cumsum(new_run) - 1]
+    if len(order):
+        several[order] = (np.add.reduceat(new_run.astype(np.int64), np.flatnonzero(new_digit)) > 1)[np.cumsum(new_digit) - 1]
+    return later, several
+
+
+def _digits(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of digit and id in a batch of texts, in this order."""
+    ids = batch.column(0).to_numpy(zero_copy_only=False)
+    text, offsets = utf8(batch.column(1))
+    digits, holders = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in blocks(offsets):
+        digit, document, *_ = runs(_rolling(text[offsets[a]:offsets[b]], PIECE), offsets[a:b + 1] - offsets[a], length)
+        digits.append(digit)
+        holders.append(ids[document + a])
+    digit, holder = np.concatenate(digits), np.concatenate(holders)
+    order = np.lexsort((holder, digit))
+    digit, holder = digit[order], holder[order]
+    fresh = np.ones(len(digit), bool)
+    fresh[1:] = (digit[1:] != digit[:-1]) | (holder[1:] != holder[:-1])
+    return digit[fresh], holder[fresh]
+
+
+def _held_by_several(digit: np.ndarray, holder: np.ndarray) -> np.ndarray:
+    """Which of the rows, ordered by digit, have a digit with more than one holder."""
+    if not len(digit):
+        return np.zeros(0, bool)
+    starts = np.flatnonzero(np.append(True, digit[1:] != digit[:-1]))
+    several = np.minimum.reduceat(holder, starts) != np.maximum.reduceat(holder, starts)
+    return np.repeat(several, np.diff(np.append(starts, len(digit))))
+
+
+def _shared(texts: DataFrame, parts: int, length: int) -> DataFrame:
+    """Ids with those of their digits that another document has, too.
+
+    Digits that two documents of a batch share are settled there (``sure``);
+    one row for each, with no holder, still tells the other batches.
     """
+    nobody = np.iinfo(np.int64).min
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            text, offsets = utf8(batch.column(1))
-            found = []
-            for a, b in blocks(offsets):
-                digit, document, *_ = runs(text[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
-                found.append(np.unique(np.stack([digit, ids[document + a]], 1), axis=0) if b - a == 1 else np.stack([digit, ids[document + a]], 1))
-            pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-            pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-            fresh = np.ones(len(pairs), bool)
-            fresh[1:] = (pairs[1:] != pairs[:-1]).any(1)
-            pairs = pairs[fresh]
-            starts = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0])) if len(pairs) else np.zeros(0, np.int64)
-            shared = np.diff(np.append(starts, len(pairs))) > 1
-            sure = np.repeat(shared, np.diff(np.append(starts, len(pairs))))
-            digit = np.concatenate([pairs[:, 0], pairs[starts[shared], 0]])
-            holder = pa.array(np.concatenate([pairs[:, 1], np.zeros(shared.sum(), np.int64)]),
-                              mask=np.arange(len(digit)) >= len(pairs))
-            yield pa.record_batch([pa.array(digit), holder, pa.array(np.append(sure, np.zeros(shared.sum(), bool)))], ["digit", "id", "sure"])
-
-    return texts.mapInArrow(run, "digit long, id long, sure boolean")
-
-
-def _shared(digits: DataFrame, parts: int) -> DataFrame:
-    """Ids with those of their digits that another document has, too."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digit, holder = [], []
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sure = batch.column(2).to_numpy(zero_copy_only=False)
-            own = batch.filter(pa.array(sure))
-            yield pa.record_batch([own.column(1), own.column(0)], ["id", "digit"])
-            rest = batch.filter(pa.array(~sure))
-            digit.append(rest.column(0).to_numpy())
-            holder.append(rest.column(1).fill_null(np.iinfo(np.int64).min).to_numpy())
-        if digit:
-            digit, holder = np.concatenate(digit), np.concatenate(holder)
-            order = np.argsort(digit, kind="stable")
-            digit, holder = digit[order], holder[order]
-            starts = np.flatnonzero(np.append(True, digit[1:] != digit[:-1])) if len(digit) else np.zeros(0, np.int64)
-            if len(starts):
-                size = np.diff(np.append(starts, len(digit)))
-                several = np.minimum.reduceat(holder, starts) != np.maximum.reduceat(holder, starts)
-                hit = np.repeat(several, size) & (holder != np.iinfo(np.int64).min)
-                yield pa.record_batch([pa.array(holder[hit]), pa.array(digit[hit])], ["id", "digit"])
-
-    route = F.when(F.col("sure"), F.xxhash64("id", "digit")).otherwise(F.col("digit"))
-    return digits.repartition(parts, route).mapInArrow(run, "id long, digit long")
+            digit, holder = _digits(batch, length)
+            sure = _held_by_several(digit, holder)
+            told = np.unique(digit[sure])
+            yield _packed(np.concatenate([np.where(sure, digit ^ holder, digit), told]), [
+                np.concatenate([digit, told]), np.concatenate([holder, np.full(len(told), nobody)]),
+                np.concatenate([sure, np.zeros(len(told), bool)])], parts)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digit, holder, sure = _unpacked(batches, 3)
+        own = sure == 1
+        yield pa.record_batch([pa.array(holder[own]), pa.array(digit[own])], ["id", "digit"])
+        digit, holder = digit[~own], holder[~own]
+        order = np.argsort(digit, kind="stable")
+        digit, holder = digit[order], holder[order]
+        hit = _held_by_several(digit, holder) & (holder != nobody)
+        yield pa.record_batch([pa.array(holder[hit]), pa.array(digit[hit])], ["id", "digit"])
+
+    sent = texts.mapInArrow(send, "part int, cells binary")
+    return sent.repartitionById(parts, "part").mapInArrow(compare, "id long, digit long")
 
 
 def common_digits(texts: DataFrame, length: int, most_rows: int, sample: int = 2_000) -> np.ndarray:
@@ -143,12 +187,17 @@ def common_digits(texts: DataFrame, length: int, most_rows: int, sample: int = 2
     share = most_rows / max(texts.count(), 1)
     if share >= 1:
         return np.zeros(0, np.int64)
-    digits = _digits(texts.limit(sample), length).where("id is not null").groupBy("digit").agg(F.count("*").alias("n"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(_digits(batch, length)[0])], ["digit"])
+
+    digits = texts.limit(sample).mapInArrow(run, "digit long").groupBy("digit").agg(F.count("*").alias("n"))
     return np.sort(np.array([r.digit for r in digits.where(F.col("n") >= max(3, share * sample)).select("digit").collect()], np.int64))
 
 
-def _strings(texts: DataFrame, common: np.ndarray, length: int) -> DataFrame:
-    """Runs to sort, with their bytes; without bytes, runs that a smaller id of the batch has already settled."""
+def _placed(texts: DataFrame, common: np.ndarray, parts: int, length: int) -> DataFrame:
+    """Runs with a shared digit, told apart by a mark, and spans already known to be repeats, packed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -157,39 +206,79 @@ def _strings(texts: DataFrame, common: np.ndarray, length: int) -> DataFrame:
                 batch = whole.slice(a, b - a)
                 ids = batch.column(0).to_numpy(zero_copy_only=False)
                 text, offsets = every[all_offsets[a]:all_offsets[b]], all_offsets[a:b + 1] - all_offsets[a]
-                digit, document, first, last = runs(text, offsets, length)
+                pieces = _rolling(text, PIECE)
+                digit, document, first, last = runs(pieces, offsets, length)
                 lists = batch.column(2)
                 owner = np.repeat(np.arange(b - a), lists.value_lengths().fill_null(0).to_numpy())
                 wanted = mixed(lists.flatten().to_numpy().view(np.uint64)) + owner.astype(np.uint64)
                 chosen = np.isin(mixed(digit.view(np.uint64)) + document.astype(np.uint64), wanted)
                 digit, document, first, last = digit[chosen], document[chosen], first[chosen], last[chosen]
+                # Strings of a common digit go one by one, sent by what the whole string is.
                 spread = np.isin(digit, common)
-                if spread.any():  # one row per string, sent by what the whole string is
-                    times = np.where(spread, last - first + 1, 1)
-                    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                    digit, document, first, last, spread = (np.repeat(x, times) for x in (digit, document, first, last, spread))
-                    first = first + step
-                    last = np.where(spread, first, last)
-                    digit[spread] = mixed(_rolling(text, length)[first[spread]]).view(np.int64)
-                order = np.argsort(ids[document], kind="stable")
-                digit, document, first, last = digit[order], document[order], first[order], last[order]
-                size = last - first + length
-                ends = np.concatenate(([0], np.cumsum(size)))
-                data = text[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
-                strings = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
-                code = strings.dictionary_encode().indices.to_numpy()
-                leader = np.full(len(code), len(code), np.int64)
-                np.minimum.at(leader, code, np.arange(len(code)))
-                holder = ids[document]
-                settled = holder > holder[leader[code]]
-                start = first - offsets[document]
-                yield pa.record_batch([
-                    pa.array(np.where(settled, mixed(holder.view(np.uint64)).view(np.int64), digit)), pa.array(holder),
-                    pa.array(start), pa.array(start + size), pa.array(settled),
-                    pa.compute.if_else(pa.array(settled), pa.scalar(b"", pa.large_binary()), strings).cast(pa.binary())],
-                    ["route", "id", "start", "stop", "settled", "string"])
-
-    return texts.mapInArrow(run, "route long, id long, start long, stop long, settled boolean, string binary")
+                width = np.where(spread, 1, length - 1)
+                times = (last - first) // width + 1
+                step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                digit, document, first, last, spread, width = (np.repeat(x, times) for x in (digit, document, first, last, spread, width))
+                first = first + step * width
+                last = np.minimum(last, first + width - 1)
+                mark = _marks(pieces, first, last - first + length)
+                digit, mark = np.where(spread, mark, digit), np.where(spread, digit, mark)
+                holder, start = ids[document], first - offsets[document]
+                stop = start + last - first + length
+                later, _ = _compared(digit, mark, holder)
+                known = [c.to_numpy() for c in _merged(holder[later], start[later], stop[later]).columns]
+                rest = [x[~later] for x in (holder, start, stop)]
+                nothing = np.zeros(len(known[0]), np.int64)
+                ids, start, stop = (np.concatenate(x) for x in zip(known, rest))
+                digit, mark = np.concatenate([nothing, digit[~later]]), np.concatenate([nothing, mark[~later]])
+                done = np.arange(len(ids)) < len(nothing)
+                yield _packed(np.where(done, ids, digit), [digit, mark, ids, start, stop - start, done], parts)
+
+    return texts.mapInArrow(run, "part int, cells binary")
+
+
+def _undecided(placed: DataFrame, parts: int) -> DataFrame:
+    """Spans known to be repeats (``digit`` null), and runs whose digit also has other runs, still to be sorted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digit, mark, ids, start, size, done = _unpacked(batches, 6)
+        done, stop = done == 1, start + size
+        earlier = [x[done] for x in (ids, start, stop)]
+        digit, mark, ids, start, stop = (x[~done] for x in (digit, mark, ids, start, stop))
+        later, several = _compared(digit, mark, ids)
+        spans = _merged(*(np.concatenate([x, y[later]]) for x, y in zip(earlier, (ids, start, stop))))
+        yield pa.record_batch([*spans.columns, pa.nulls(len(spans), pa.int64())], ["id", "start", "stop", "digit"])
+        left = ~later & several
+        yield pa.record_batch([pa.array(x[left]) for x in (ids, start, stop, digit)], ["id", "start", "stop", "digit"])
+
+    return placed.repartitionById(parts, "part").mapInArrow(run, "id long, start long, stop long, digit long")
+
+
+def _strings(texts: DataFrame) -> DataFrame:
+    """The runs still to be sorted, with their bytes; spans known to be repeats pass through without."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, offsets = utf8(batch.column(1))
+            lists = batch.column(2)
+            document = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            start, stop = (lists.flatten().field(i).to_numpy() for i in (0, 1))
+            digit = lists.flatten().field(2)
+            known = digit.is_null().to_numpy(zero_copy_only=False)
+            fits = stop <= np.diff(offsets)[document]  # not so where one id has several texts
+            ids = batch.column(0).to_numpy()[document]
+            spans = _merged(ids[known & fits], start[known & fits], stop[known & fits])
+            yield pa.record_batch([pa.array(mixed(spans.column(0).to_numpy().view(np.uint64)).view(np.int64)), *spans.columns,
+                                   pa.nulls(len(spans), pa.binary())], ["route", "id", "start", "stop", "string"])
+            rest = ~known & fits
+            size = (stop - start)[rest]
+            ends = np.concatenate(([0], np.cumsum(size)))
+            data = text[np.arange(ends[-1]) + np.repeat((offsets[document] + start)[rest] - ends[:-1], size)]
+            strings = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+            yield pa.record_batch([digit.filter(pa.array(rest)), *(pa.array(x[rest]) for x in (ids, start, stop)), strings.cast(pa.binary())],
+                                  ["route", "id", "start", "stop", "string"])
+
+    return texts.mapInArrow(run, "route long, id long, start long, stop long, string binary")
 
 
 def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,10 +315,9 @@ def _sorted(strings: DataFrame, parts: int, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            settled = batch.column(4)
-            done = batch.filter(settled)
-            yield _merged(*(done.column(i).to_numpy() for i in (1, 2, 3)))
-            held.append(batch.filter(pa.compute.invert(settled)))
+            done = pa.compute.is_null(batch.column(4))
+            yield _merged(*(batch.filter(done).column(i).to_numpy() for i in (1, 2, 3)))
+            held.append(batch.filter(pa.compute.invert(done)))
         held = [b for b in held if len(b)]
         if not held:
             return
@@ -262,13 +350,15 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
     with one digit that a task may get; it changes no result.
     """
     parts = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Both joins below read the same shuffled texts; under a name of their own
-    # the two plans are equal, and Spark shuffles the texts once.
+    # All joins below read the same shuffled texts; under a name of their own
+    # their plans are equal, and Spark shuffles the texts once.
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
     texts = rows.where("id is not null")
     common = common_digits(texts, length, most_rows)
-    shared = _shared(_digits(texts, length), parts).groupBy("id").agg(F.collect_list("digit").alias("digits"))
-    strings = _strings(texts.join(shared, "id").select("id", "body", "digits"), common, length)
+    shared = _shared(texts, parts, length).groupBy("id").agg(F.collect_list("digit").alias("digits"))
+    placed = _placed(texts.join(shared, "id").select("id", "body", "digits"), common, parts, length)
+    undecided = _undecided(placed, parts).groupBy("id").agg(F.collect_list(F.struct("start", "stop", "digit")).alias("places"))
+    strings = _strings(texts.join(undecided, "id").select("id", "body", "places"))
     spans = _sorted(strings, parts, length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,7 +373,7 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
                     spans, pieces, place = [], [], 0
                     edges = found.values if found.is_valid else None
                     if edges is not None:
-                        start, stop = edges.field(0).to_numpy(), edges.field(1).to_numpy()
+                        start, stop = (np.minimum(edges.field(i).to_numpy(), b - a) for i in (0, 1))
                         order = np.argsort(start)
                         for x, y in zip(start[order].tolist(), stop[order].tolist()):
                             if spans and x <= spans[-1]["stop"]:
