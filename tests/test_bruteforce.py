@@ -188,3 +188,4 @@ def test_amount_scores_follow_their_model(spark, sf001):
         if r.score is not None and r.expected_amount is not None:
             assert r.is_anomaly == (r.score > 3.5)
         assert r.model in ("user", "currency")
+    assert sum(r.is_anomaly for r in out) <= 0.03 * len(out)

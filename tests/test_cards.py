@@ -155,3 +155,19 @@ def test_name_conflicts(spark):
     rows = ingest_card_rows(line_table(spark, {("b", "c.csv"): lines}))
     got = [(r.card, list(r.names), r.lines) for r in ops.card_holder_name_conflicts(rows).collect()]
     assert got == [("4111111111111111", ["First Byron", "First Lovelace"], 3)]
+
+
+def test_reissued_cards_are_counted_once_per_change(spark, lookups):
+    def use(tid, ts, expiry, number="4111111111111111"):  # made up for the test
+        return card(tid=tid, ts=ts, number=number).replace("09/25", expiry)
+
+    lines = [
+        use("a", "2024-05-06 08:00:00", "09/25"), use("b", "2024-05-06 08:10:00", " 09/25 "),
+        use("c", "2024-05-06 08:20:00", "09/28"), use("c", "2024-05-06 08:20:00", "09/28", "4111-1111-1111-1111"),
+        use("d", "2024-05-06 08:30:00", "2028-09"), use("e", "2024-05-06 08:40:00", "13/30"),
+        use("f", "2024-05-07 09:00:00", "09/25"), use("g", "2024-05-07 11:00:00", "09/28"),
+        use("h", "2024-05-07 12:00:00", "10/27", "5500005555555559"),
+    ]
+    routed = ops.route_valid_invalid(line_table(spark, {("b", "1.csv"): lines, ("b", "again.csv"): lines}), lookups)
+    got = {(str(r.day), r.IssuerName): (r.cards, r.changes, r.renewals) for r in ops.card_reissue_report(ops.accepted_records(routed)).collect()}
+    assert got == {("2024-05-06", "Northbank"): (1, 1, 1), ("2024-05-07", "Northbank"): (1, 2, 1)}

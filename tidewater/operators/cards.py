@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.cards import card_digits, card_number_status, is_ascii_digits
-from tidewater.functions.text import split_fields
+from tidewater.functions.text import split_fields, strip_outer
 from tidewater.functions.times import card_timestamp
 from tidewater.operators.ingest import drop_header_rows, split_card_fields
 from tidewater.operators.ordering import with_context_copies
@@ -283,3 +283,31 @@ def card_velocity(accepted: DataFrame, span_seconds: int = 600, threshold: int =
         "bucket", "object_name", "line_no", "card", "transaction_id", "event_timestamp", "count_in_span"
     )
 
+
+def card_reissue_report(accepted: DataFrame) -> DataFrame:
+    """Per UTC day and issuer: cards whose expiry date differs from that of
+    their previous use, such changes, and changes to a later date.
+
+    Uses whose expiry is not MM/yy are skipped, and equal uses from re-sent
+    files count once. A card's uses are compared inside each hour first; only
+    the first and last use of an hour and the changes go on to be compared
+    along the card's whole history, so a heavily used card is split over many
+    tasks.
+    """
+    expiry = strip_outer(F.col("ExpiryDate"))
+    months = F.substring(expiry, 4, 2).cast("int") * 12 + F.substring(expiry, 1, 2).cast("int")
+    order = ["event_timestamp", "transaction_id", "expiry", "IssuerName"]
+    uses = accepted.filter(expiry.rlike(r"^(0[1-9]|1[0-2])/[0-9]{2}\z")).select(
+        card_digits(F.col("Card_Number")).alias("card"), "event_timestamp", "transaction_id",
+        months.alias("expiry"), "IssuerName",
+    ).distinct()
+    in_hour = Window.partitionBy("card", F.date_trunc("hour", "event_timestamp")).orderBy(*order)
+    edges = uses.withColumn("_before", F.lag("expiry").over(in_hour)).withColumn("_after", F.lead("expiry").over(in_hour))
+    edges = edges.filter("_before is null or _after is null or _before != expiry")
+    before = F.coalesce("_before", F.lag("expiry").over(Window.partitionBy("card").orderBy(*order)))
+    changes = edges.withColumn("_before", before).filter("_before != expiry")
+    return changes.groupBy(F.to_date("event_timestamp").alias("day"), "IssuerName").agg(
+        F.count_distinct("card").alias("cards"),
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("expiry") > F.col("_before")).alias("renewals"),
+    )

@@ -116,6 +116,13 @@ def accepted_cards_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ops.accepted_cards_daily(ops.accepted_records(routed_lines(LandingZone(spark, folder))))
 
 
+def card_reissue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards whose expiry date changes between uses, landed or archived, per day and issuer."""
+    zone = LandingZone(spark, folder)
+    lines = zone.card_lines.unionByName(zone.card_archive_lines)
+    return ops.card_reissue_report(ops.accepted_records(ops.route_valid_invalid(lines, _lookups(zone))))
+
+
 def card_validation_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Revalidate every landed card line and replace both card tables.
 

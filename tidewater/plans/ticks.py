@@ -12,7 +12,7 @@ from tidewater.operators.ingest import ingest_ticks_timed as parse_timed
 from tidewater.operators.ingest import ingest_ticks_tolerant as parse_tolerant
 from tidewater.operators.ordering import object_batches
 from tidewater.session import run_folder
-from tidewater.sinks.tables import BatchTable
+from tidewater.sinks.tables import BatchTable, append_new_batches
 from tidewater.schemas import TOLERANT_TICK_SCHEMA
 from tidewater.sources.tables import LandingZone
 
@@ -125,21 +125,26 @@ def dedup_windowed_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated fingerprints with copies, files, arrival span and admissions."""
-    return dd.fingerprint_repeat_report(dd.fingerprint_records(_tolerant(spark, folder)))
+    return dd.fingerprint_repeat_report(_tolerant(spark, folder))
 
 
 def approx_distinct_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct tick records per ticker."""
-    return dd.approx_distinct_fingerprints(fingerprint_records(spark, folder))
+    return dd.approx_distinct_fingerprints(_tolerant(spark, folder))
 
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame:
     return object_batches(LandingZone(spark, folder).tick_lines)
 
 
-def accumulating_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Changelog of cumulative window means, one landed object per trigger."""
-    return chg.accumulating_updates(_timed(spark, folder), _batches(spark, folder))
+def accumulating_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Changelog table of cumulative window means, one landed object per batch.
+
+    A run appends the batches that the table at ``output`` does not hold yet.
+    """
+    batches = _batches(spark, folder)
+    changes = chg.accumulating_updates(_timed(spark, folder), batches)
+    return append_new_batches(changes, batches, output or f"{run_folder(spark, 'accumulating_updates')}/changelog")
 
 
 def late_data_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,9 +157,14 @@ def windowed_mean_with_watermark(spark: SparkSession, folder: str, delay_seconds
     return chg.windowed_mean_with_watermark(_timed(spark, folder), _batches(spark, folder), delay_seconds)
 
 
-def running_total_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """Changelog of all-time totals per ticker, one landed object per trigger."""
-    return chg.running_total_changelog(_tolerant(spark, folder), _batches(spark, folder))
+def running_total_changelog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Changelog table of all-time totals per ticker, one landed object per batch.
+
+    A run appends the batches that the table at ``output`` does not hold yet.
+    """
+    batches = _batches(spark, folder)
+    changes = chg.running_total_changelog(_tolerant(spark, folder), batches)
+    return append_new_batches(changes, batches, output or f"{run_folder(spark, 'running_total_changelog')}/changelog")
 
 
 def append_table_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

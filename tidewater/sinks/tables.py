@@ -201,6 +201,28 @@ class SnapshotTable:
         return True
 
 
+def append_new_batches(changes: DataFrame, batches: DataFrame, path: str) -> DataFrame:
+    """Append the batches that a changelog table does not hold yet, and return the table.
+
+    ``changes`` and ``batches`` both carry ``batch_id``, which counts up as data
+    arrives; ``batches`` also lists those without changes. One run adds one
+    folder, named by the last batch it holds and moved into place when it is
+    complete, so a replay or a crash neither repeats nor splits a batch, and
+    the cost of a run does not grow with the number of earlier batches in it.
+    """
+    spark, path = changes.sparkSession, path.rstrip("/")
+    fs = _FileSystem(spark, path)
+    fs.mkdirs(path)
+    held = max((int(d.removeprefix("upto=")) for d in fs.child_dirs(path)), default=-1)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is not None and last > held:
+        staged = f"{path}/_incoming/{uuid.uuid4().hex}"
+        changes.filter(F.col("batch_id") > held).write.parquet(staged)
+        if not fs.rename(staged, f"{path}/upto={last}"):
+            raise RuntimeError(f"batches up to {last} could not be moved into {path}")
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
 def latest_per_key(changelog: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
     """Current value of each key of an append-only changelog: its row with the
     greatest version. A hash aggregate with a partial step, no sort."""

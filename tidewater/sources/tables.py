@@ -21,7 +21,7 @@ TOPIC_TABLES = {
 
 
 # Tables holding raw lines; parsing them is the CPU-heavy part of every job.
-LINE_TABLES = ("txn_lines", "tick_lines", "card_lines")
+LINE_TABLES = ("txn_lines", "tick_lines", "card_lines", "card_archive_lines")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,6 +74,10 @@ class LandingZone:
     def card_lines(self) -> DataFrame:
         return self.table("card_lines")
 
+    @property
+    def card_archive_lines(self) -> DataFrame:
+        return self.table("card_archive_lines")
+
     @property
     def issuer_flags(self) -> DataFrame:
         return self.table("issuer_flags")
