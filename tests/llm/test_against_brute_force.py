@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm import (
@@ -111,13 +112,24 @@ def test_context_finds_unknown_identifiers(spark):
     rows = [(i, f"text {i} customer contact: u{i}@example.org end of note") for i in range(40)] + [(99, "my customer contact: AB-77-x1 and room 12345x")]
     docs = spark.createDataFrame(rows, SCHEMA)
     patterns = personal_data.learn_patterns(docs, run_folder(spark, "test"))
-    assert patterns == ["customer contact:"]
+    assert [r.pattern for r in patterns.collect()] == ["customer contact:"]
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_spans(docs, patterns).collect()}
     assert spans[99] == [("other", 21, 29)]
     masked = {r.doc_id: r.text for r in personal_data.masked(docs, patterns).collect()}
     assert masked[99] == "my customer contact: [other] and room 12345x" and "[email]" in masked[0]
 
 
+def test_rare_cue_in_a_large_corpus(spark):
+    # Made-up lines: 200,000 different contexts of numbers, and one source with ten known forms after its cue.
+    many = spark.range(2000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), F.lit(100)), lambda i: F.concat_ws("", F.lit("w"), "id", F.lit(" v"), i, F.lit(" 12345"), i))).alias("text"))
+    rows = [(-i, f"desk {i} member ref u{i}@example.org") for i in range(1, 11)] + [(-99, "see member ref QX-1207")]
+    docs = many.union(spark.createDataFrame(rows, SCHEMA))
+    patterns = personal_data.learn_patterns(docs, run_folder(spark, "test"))
+    found = personal_data.find_spans(docs.where("doc_id = -99"), patterns).first()
+    assert [tuple(s) for s in found.spans] == [("other", 15, 22)]
+
+
 def test_rule_measures(spark):
     rng = random.Random(8)
     rows = [(i, "".join(rng.choice(["a", "b ", "c\n", "# ", "\n", "\t", "é "]) for _ in range(rng.randrange(200)))) for i in range(60)]

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -126,54 +126,71 @@ def rated_patterns(edges: DataFrame, rounds: int = 3, prior: float = 2.0) -> Dat
     return rated
 
 
-def learn_patterns(docs: DataFrame, folder: str, least_trust: float = 0.6, least_seeds: int = 8, most: int = 20_000) -> list[str]:
-    """Patterns to trust, learned from all documents.
+def learn_patterns(docs: DataFrame, folder: str, least_trust: float = 0.6, least_seeds: int = 8) -> DataFrame:
+    """Table of the patterns to trust (``pattern``), learned from all documents.
 
-    A pattern needs ``least_seeds`` different seeds, or one in ``most`` of all
-    edges if that is more; so at most ``most`` patterns come back, whatever the
-    corpus. ``folder`` takes the table of edges, which the rounds read again.
+    A pattern needs ``least_seeds`` different seeds, in a corpus of any size.
+    ``folder`` takes the table of edges, which the rounds read again, and the result.
     """
     evidence(docs).write.parquet(f"{folder}/evidence")
     edges = docs.sparkSession.read.parquet(f"{folder}/evidence")
-    least = max(least_seeds, -(-edges.count() // most))
-    trusted = rated_patterns(edges).where((F.col("trust") >= least_trust) & (F.col("seeds") >= least))
-    return sorted(r.pattern for r in trusted.select("pattern").collect())
+    trusted = rated_patterns(edges).where((F.col("trust") >= least_trust) & (F.col("seeds") >= least_seeds))
+    trusted.select("pattern").write.parquet(f"{folder}/patterns")
+    return docs.sparkSession.read.parquet(f"{folder}/patterns")
 
 
-def find_spans(docs: DataFrame, patterns: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _text_key(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit("b"), text).alias("b"))
+
+
+def _known_by_context(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Per text with any: ``found_key`` and ``found``, the places of unknown identifiers that follow a trusted pattern."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                rows = [(i, a, b, _pattern(text, a)) for i, text in enumerate(part.column(1).to_pylist()) if text
+                        for a, b in _unknown(text, stated_forms(text))]
+                of, start, end, pattern = zip(*rows) if rows else ((), (), (), ())
+                yield pa.record_batch([part.column(0).take(pa.array(of, pa.int64())), pa.array(start, pa.int64()), pa.array(end, pa.int64()),
+                                       pa.array(pattern, pa.string())], ["found_key", "start", "end", "pattern"])
+
+    places = texts.select(_text_key(F.col("text")).alias("found_key"), "text").mapInArrow(
+        run, "found_key struct<a:bigint,b:bigint>, start bigint, end bigint, pattern string")
+    return places.join(patterns, "pattern", "left_semi").groupBy("found_key").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
+
+
+def find_spans(docs: DataFrame, patterns: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id and ``spans``, structs of kind, start and end in characters.
 
     Stated forms come first, by kind and start; then, as kind ``other``, the
     unknown identifiers that follow a trusted pattern.
     """
-    trusted = frozenset(patterns)
     struct = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
-    def spans(text: str) -> list[dict]:
-        known = stated_forms(text)
-        more = [("other", a, b) for a, b in _unknown(text, known) if _pattern(text, a) in trusted] if trusted else []
-        return [{"kind": k, "start": a, "end": b} for k, a, b in known + more]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [spans(text) if text else [] for at in range(0, len(batch), 256)
-                     for text in batch.column(1).slice(at, 256).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(struct))], ["id", "spans"])
+            found = [[{"kind": k, "start": a, "end": b} for k, a, b in stated_forms(text)] if text else []
+                     for at in range(0, len(batch), 256) for text in batch.column(2).slice(at, 256).to_pylist()]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.list_(struct))], ["id", "key", "stated"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    out = rows.mapInArrow(run, f"id {kind}, spans array<struct<kind:string,start:bigint,end:bigint>>")
-    return out.withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), _text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    stated = rows.mapInArrow(run, f"id {kind}, key struct<a:bigint,b:bigint>, stated array<struct<kind:string,start:bigint,end:bigint>>")
+    known = _known_by_context(docs.select(F.col(text_col).alias("text")), patterns)
+    more = F.transform("found", lambda s: F.struct(F.lit("other").alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    spans = F.when(F.col("found").isNull(), F.col("stated")).otherwise(F.concat("stated", more))
+    return stated.join(known, F.col("key") == F.col("found_key"), "left").select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
-def masked(docs: DataFrame, patterns: list[str], text_col: str = "text") -> DataFrame:
+def masked(docs: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with every span's text replaced by its kind in brackets; null stays null."""
-    trusted = frozenset(patterns)
 
-    def mask(text: str) -> str:
-        known = stated_forms(text)
-        if trusted:
-            known += [("other", a, b) for a, b in _unknown(text, known) if _pattern(text, a) in trusted]
+    def mask(text: str, others: Iterable[dict]) -> str:
+        known = stated_forms(text) + [("other", s["start"], s["end"]) for s in others]
         parts, at = [], 0
         for start, end, kind in sorted((a, b, k) for k, a, b in known):
             if start >= at:
@@ -184,7 +201,9 @@ def masked(docs: DataFrame, patterns: list[str], text_col: str = "text") -> Data
         return "".join(parts) + text[at:]
 
     @F.pandas_udf("string")
-    def masked_texts(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: mask(t) if t else t)
+    def masked_texts(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([mask(t, () if f is None else f) if t else t for t, f in zip(texts, found, strict=True)], dtype=object)
 
-    return docs.withColumn(text_col, masked_texts(F.col(text_col)))
+    known = _known_by_context(docs.select(F.col(text_col).alias("text")), patterns)
+    joined = docs.join(known, _text_key(docs[text_col]) == known["found_key"], "left")
+    return joined.select(*[masked_texts(docs[c], known["found"]).alias(c) if c == text_col else docs[c] for c in docs.columns])
