@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -166,6 +167,23 @@ def test_leak_with_changed_words(spark):
     assert [(r.doc_id, r.item_id, round(r.overlap, 3)) for r in found] == [(1, 5, 0.875)]
 
 
+@pytest.mark.parametrize("n", [13, 14, 15, 16, 17])
+def test_some_seed_fits_wherever_half_the_words_stay(n):
+    for kept in map(set, combinations(range(n), (n + 1) // 2)):
+        assert any(all(at + i in kept for i in seed) for at in kept for seed in decontamination.SEEDS)
+
+
+def test_leaks_with_every_fourth_or_any_words_changed(spark):
+    rng, items, rows = random.Random(6), {}, []
+    for k in range(60):
+        items[k] = item = [f"i{k}x{i}" for i in range(15 + k % 30)]
+        changed = set(range(k % 4, len(item), 4)) if k < 20 else set(rng.sample(range(len(item)), len(item) // 2))
+        rows.append((k, " ".join(["so", *["other" if i in changed else w for i, w in enumerate(item)], "it is"]), 1 - len(changed) / len(item)))
+    docs = spark.createDataFrame([r[:2] for r in rows], SCHEMA)
+    found = decontamination.leaks(docs, spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == pytest.approx({(k, k): share for k, _, share in rows})
+
+
 def test_notice_with_a_word_added(spark):
     rows = [(1, "x Permission is hereby granted, totally free of charge, to any person obtaining a copy of this software y"),
             (2, "cc by cc by all rights reserved"), (3, "permission to enter")]

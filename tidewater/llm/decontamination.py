@@ -5,37 +5,52 @@ survives a changed word that falls into a gap. Seeds of documents and benchmark
 items are joined; around each hit the words are compared place by place, and a
 document holds an item if enough of the item's words stand where they should.
 
-Null or empty texts hold nothing, and items shorter than a seed are never
+Of any 13 or more words of which half stay in place, some three stand within
+five words of each other, so one of the seeds below fits however the changes are
+spread. Of shorter items a few arrangements at exactly half can be missed.
+
+Null or empty texts hold nothing, and items of one or two words are never
 found. Texts are compared whole. A repeated row is reported once, with the
 document that it repeats. Other columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columns import bound, plain_words, windows
+from tidewater.llm.columns import bound, plain_words
 
-#: Offsets of the words that each seed reads; the words between may differ.
-SEEDS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+#: Offsets of the words that each seed reads, all triples within five words; the words between may differ.
+SEEDS = ((0, 1, 2), (0, 1, 3), (0, 1, 4), (0, 2, 3), (0, 2, 4), (0, 3, 4))
+REACH = 5
 BROADCAST_SEEDS = 1_000_000
 
 
+def _seeds(texts: DataFrame, words: Column) -> DataFrame:
+    """Hashes (``h``) of every seed from every place (``at``) of ``words``, with the other columns of ``texts``.
+
+    The words after a place are laid beside it, so that hashing needs no lambda, which Spark would interpret.
+    """
+    beside = bound(words, lambda w: F.arrays_zip(*[F.slice(w, i + 1, F.size(w)).alias(f"w{i}") for i in range(REACH)]))
+    kept = [c for c in texts.columns if c not in ("text", "item_words")]
+    placed = texts.select(*kept, F.posexplode(beside).alias("at", "w"))
+    word = [F.col("w").getField(f"w{i}") for i in range(REACH)]
+    hashes = [F.when(word[seed[-1]].isNotNull(), F.xxhash64(F.lit(n), *[word[i] for i in seed])) for n, seed in enumerate(SEEDS)]
+    return placed.select(*kept, "at", F.explode(F.array(*hashes)).alias("h")).where(F.col("h").isNotNull())
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
           item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents and the items they hold: ids and ``overlap``, the share of the item's words in place."""
     items = benchmark.select(F.col(item_col).alias("item"), plain_words(F.col(item_text_col)).alias("item_words"))
     items = items.where(F.size("item_words") > 0).distinct()
-    seeds = items.select("item", F.xxhash64("item_words").alias("item_hash"), F.explode(windows(F.col("item_words"), *SEEDS)).alias("s"))
-    seeds = seeds.select("item", "item_hash", F.col("s.h").alias("h"), F.col("s.at").alias("item_at"))
+    seeds = _seeds(items.withColumn("item_hash", F.xxhash64("item_words")), F.col("item_words")).withColumnRenamed("at", "item_at")
     # 32 bytes a seed: at most 32 MB are broadcast, more are joined by a shuffle.
     if seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    grams = bound(plain_words(F.col("text")), lambda w: windows(w, *SEEDS))
-    hits = texts.select("id", F.xxhash64("text").alias("text_hash"), F.explode(grams).alias("g")).select(
-        "id", "text_hash", F.col("g.h").alias("h"), F.col("g.at").alias("at"))
+    hits = _seeds(texts.withColumn("text_hash", F.xxhash64("text")), plain_words(F.col("text")))
     hits = hits.join(seeds, "h").select("id", "text_hash", "item", "item_hash", (F.col("at") - F.col("item_at")).alias("shift"))
     # One row per document and item, with the few shifts at which they agree.
     found = hits.distinct().groupBy("id", "text_hash", "item", "item_hash").agg(F.collect_set("shift").alias("shifts"))
