@@ -184,6 +184,17 @@ def test_leaks_with_every_fourth_or_any_words_changed(spark):
     assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == pytest.approx({(k, k): share for k, _, share in rows})
 
 
+def test_matches_from_far_apart_are_not_added_up(spark):
+    stock = "which of the following best describes the".split()
+    item = [*stock, *"role of the cell wall in the growth".split(), "of", "plants"]
+    # Other questions with the same start, and each with another one of the item's words where it should be.
+    others = [[*stock, *(w if i == k % 10 else f"o{k}x{i}" for i, w in enumerate(item[7:]))] for k in range(30)]
+    moved = [*item[:9], "whole", *item[9:]]
+    docs = spark.createDataFrame([(1, " ".join(sum(others, []))), (2, " ".join(["so", *moved]))], SCHEMA)
+    found = decontamination.leaks(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(2, 5, 1.0)]
+
+
 def test_notice_with_a_word_added(spark):
     rows = [(1, "x Permission is hereby granted, totally free of charge, to any person obtaining a copy of this software y"),
             (2, "cc by cc by all rights reserved"), (3, "permission to enter")]

@@ -3,7 +3,9 @@
 A seed hashes the words at fixed offsets and ignores those between, so a hit
 survives a changed word that falls into a gap. Seeds of documents and benchmark
 items are joined; around each hit the words are compared place by place, and a
-document holds an item if enough of the item's words stand where they should.
+document holds an item if enough of the item's words stand where they should at
+one place. Words added or dropped inside the item may move the rest a little;
+matches from further apart are never added up.
 
 Of any 13 or more words of which half stay in place, some three stand within
 five words of each other, so one of the seeds below fits however the changes are
@@ -25,6 +27,8 @@ from tidewater.llm.columns import bound, plain_words
 SEEDS = ((0, 1, 2), (0, 1, 3), (0, 1, 4), (0, 2, 3), (0, 2, 4), (0, 3, 4))
 REACH = 5
 BROADCAST_SEEDS = 1_000_000
+#: Shifts at most so many words apart belong to one place.
+NEAR = 3
 
 
 def _seeds(texts: DataFrame, words: Column) -> DataFrame:
@@ -40,6 +44,15 @@ def _seeds(texts: DataFrame, words: Column) -> DataFrame:
     return placed.select(*kept, "at", F.explode(F.array(*hashes)).alias("h")).where(F.col("h").isNotNull())
 
 
+def _best_overlap(words: Column, item: Column, shifts: Column) -> Column:
+    """The greatest share of the item's words that stand in ``words`` at one place."""
+    def in_place(near: Column) -> Column:
+        return F.size(F.filter(F.sequence(F.lit(0), F.size(item) - 1), lambda i: F.exists(
+            near, lambda d: (d + i >= 0) & (F.get(words, d + i) == F.get(item, i)))))
+    return F.array_max(F.transform(shifts, lambda first: bound(
+        F.filter(shifts, lambda d: (d >= first) & (d <= first + NEAR)), in_place))) / F.size(item)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
           item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents and the items they hold: ids and ``overlap``, the share of the item's words in place."""
@@ -55,13 +68,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, id_col: str
     # One row per document and item, with the few shifts at which they agree.
     found = hits.distinct().groupBy("id", "text_hash", "item", "item_hash").agg(F.collect_set("shift").alias("shifts"))
     known = items.withColumn("item_hash", F.xxhash64("item_words"))
-    found = found.join(known, ["item", "item_hash"])
+    # All of a document's candidates in one row, so that its text is split once.
+    found = found.join(known, ["item", "item_hash"]).groupBy(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
+        F.collect_list(F.struct("item", "item_words", "shifts")).alias("found"))
     held = texts.withColumn("text_hash", F.xxhash64("text"))
-    found = found.withColumnRenamed("id", "found_id").withColumnRenamed("text_hash", "found_hash")
     pairs = held.join(found, held["id"].eqNullSafe(found["found_id"]) & (held["text_hash"] == found["found_hash"]))
-    in_place = bound(plain_words(F.col("text")), lambda w: F.size(F.filter(
-        F.sequence(F.lit(0), F.size("item_words") - 1),
-        lambda i: F.exists("shifts", lambda d: (d + i >= 0) & (F.get(w, d + i) == F.get("item_words", i))))))
-    pairs = pairs.select("id", "item", (in_place / F.size("item_words")).alias("overlap"))
+    overlaps = bound(plain_words(F.col("text")), lambda w: F.transform("found", lambda f: F.struct(
+        f.getField("item").alias("item"), _best_overlap(w, f.getField("item_words"), f.getField("shifts")).alias("overlap"))))
+    pairs = pairs.select("id", F.inline(overlaps))
     pairs = pairs.groupBy("id", "item").agg(F.max("overlap").alias("overlap")).where(F.col("overlap") >= least)
     return pairs.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "overlap")
