@@ -113,13 +113,23 @@ def test_context_finds_unknown_identifiers(spark):
     rows = [(i, f"text {i} customer contact: u{i}@example.org end of note") for i in range(40)] + [(99, "my customer contact: AB-77-x1 and room 12345x")]
     docs = spark.createDataFrame(rows, SCHEMA)
     patterns = personal_data.learn_patterns(docs, run_folder(spark, "test"))
-    assert [r.pattern for r in patterns.collect()] == ["customer contact:"]
+    assert {r.pattern for r in patterns.collect()} == {"contact:\t", "customer contact:\t", "\tend", "\tend of", "\tend of note"}
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_spans(docs, patterns).collect()}
     assert spans[99] == [("other", 21, 29)]
     masked = {r.doc_id: r.text for r in personal_data.masked(docs, patterns).collect()}
     assert masked[99] == "my customer contact: [other] and room 12345x" and "[email]" in masked[0]
 
 
+def test_cues_of_one_word_and_after_the_identifier(spark):
+    # Made-up lines: the words around the cues change, and "the" mostly leads elsewhere.
+    rows = [(i, f"n{i}a Contact: u{i}@example.org x{i} the v{i}@example.org (verified) the day the night the sea") for i in range(12)]
+    rows += [(90, "other Contact: jane_doe left"), (91, "so QX-1207 (verified) now"), (92, "see the B52-bomber fly"), (93, "Contact: nobody")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    patterns = personal_data.learn_patterns(docs, run_folder(spark, "test"))
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_spans(docs, patterns).where("doc_id >= 90").collect()}
+    assert found == {90: [("other", 15, 23)], 91: [("other", 3, 10)], 92: [], 93: []}
+
+
 def test_rare_cue_in_a_large_corpus(spark):
     # Made-up lines: 200,000 different contexts of numbers, and one source with ten known forms after its cue.
     many = spark.range(2000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(

@@ -3,9 +3,10 @@
 E-mail addresses, IPv4 addresses, payment cards and phone numbers have forms
 that can be stated. Other identifiers (customer numbers, account names) show by
 their context, which is learned from the corpus itself: the stated forms are
-seeds, the words before them are candidate patterns, and patterns and instances
-rate each other over a few rounds of joins. A pattern that leads almost always
-to an identifier then marks the unknown ones that follow it.
+seeds, the one to three words before or after them are candidate patterns, and
+patterns and instances rate each other over a few rounds of joins. A pattern
+that comes with an identifier almost wherever it occurs then marks the unknown
+ones beside it. Those hold a digit, a sign or a capital inside the word.
 
 Null texts count as empty; an empty text has no spans. Texts are searched
 whole. Repeated rows give repeated results. Other columns are ignored.
@@ -31,7 +32,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_CANDIDATE = re.compile(r"(?<!\S)\S*?[0-9]\S*+")
+_CHUNK = re.compile(r"\S++")
+_UNLIKE_A_WORD = re.compile(r"[0-9]|\w[_.@#/\\-]\w|[a-z][A-Z]")
+_SPACE = re.compile(r"[ \t\n\x0b\f\r]+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 Span = tuple[str, int, int]
@@ -67,18 +70,21 @@ def stated_forms(text: str) -> list[Span]:
     return spans
 
 
-def _pattern(text: str, start: int) -> str:
-    """The two words before a place; empty at the text's start."""
-    return " ".join(text[max(0, start - 120):start].lower().split()[-2:])
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    """The one to three words before and after a place, with a tab where the place is."""
+    before = [w for w in _SPACE.split(text[max(0, start - 120):start].rstrip("\"'([{<").lower()) if w]
+    after = [w for w in _SPACE.split(text[end:end + 120].lstrip(".,;:!?\"')]}|>").lower()) if w]
+    return [" ".join(before[-n:]) + "\t" for n in range(1, min(3, len(before)) + 1)] + [
+        "\t" + " ".join(after[:n]) for n in range(1, min(3, len(after)) + 1)]
 
 
 def _unknown(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Chunks with a digit, of 5 to 64 characters, that no stated form touches."""
-    if not _DIGIT.search(text):
+    """Chunks unlike plain words, of 5 to 64 characters, that no stated form touches."""
+    if not _UNLIKE_A_WORD.search(text):
         return
     taken = sorted((a, b) for _, a, b in known)
     i = 0
-    for m in _CANDIDATE.finditer(text):
+    for m in _CHUNK.finditer(text):
         start, end = m.start(), m.end()
         while end > start and text[end - 1] in ".,;:!?\"')]}|":
             end -= 1
@@ -86,7 +92,7 @@ def _unknown(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
             start += 1
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        if 5 <= end - start <= 64 and not (i < len(taken) and taken[i][0] < end):
+        if 5 <= end - start <= 64 and not (i < len(taken) and taken[i][0] < end) and _UNLIKE_A_WORD.search(text, start, end):
             yield start, end
 
 
@@ -99,30 +105,48 @@ def evidence(docs: DataFrame) -> DataFrame:
             for text in batch.text:
                 if text:
                     known = stated_forms(text)
-                    edges.update((_pattern(text, a), text[a:b], True) for _, a, b in known)
-                    edges.update((_pattern(text, a), text[a:b], False) for a, b in _unknown(text, known))
+                    edges.update((p, text[a:b], True) for _, a, b in known for p in _patterns(text, a, b))
+                    edges.update((p, text[a:b], False) for a, b in _unknown(text, known) for p in _patterns(text, a, b))
             yield pd.DataFrame([(*k, n) for k, n in edges.items()], columns=["pattern", "instance", "seed", "times"])
 
     found = docs.select("text").mapInPandas(find, "pattern string, instance string, seed boolean, times long")
-    return found.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.sum("times").alias("times"))
-
-
-def rated_patterns(edges: DataFrame, rounds: int = 3, prior: float = 2.0) -> DataFrame:
-    """Rate patterns and instances by each other; returns ``pattern``, ``trust`` and ``seeds``.
-
-    A pattern's trust is the mean rating of its instances, drawn to zero by
-    ``prior`` unrated ones. An instance that is no seed is rated by the mean
-    trust of its patterns, so agreement can spread but not create itself.
+    return found.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.sum("times").alias("times"))
+
+
+def occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often the words of each pattern occur in all documents, whatever stands beside them: ``pattern``, ``total``."""
+    words = docs.select(F.split(F.btrim(F.lower("text"), F.lit(" \t\n\x0b\f\r")), "[ \\t\\n\\x0B\\f\\r]+").alias("words"))
+    beside = F.arrays_zip(*[F.slice("words", i + 1, F.size("words")).alias(f"w{i}") for i in range(3)])
+    word = [F.col("w").getField(f"w{i}") for i in range(3)]
+    runs = F.array(*[F.when(word[n - 1].isNotNull(), F.xxhash64(*word[:n])) for n in (1, 2, 3)])
+    runs = words.where("words is not null").select(F.explode(beside).alias("w")).select(F.explode(runs).alias("run"))
+    known = patterns.select("pattern", F.split(F.translate("pattern", "\t", ""), " ").alias("p"))
+    known = known.select("pattern", F.when(F.size("p") == 1, F.xxhash64(F.get("p", F.lit(0)))).when(
+        F.size("p") == 2, F.xxhash64(F.get("p", F.lit(0)), F.get("p", F.lit(1)))).otherwise(
+        F.xxhash64(*[F.get("p", F.lit(i)) for i in range(3)])).alias("run"))
+    counted = runs.join(known.select("run").distinct(), "run", "left_semi").groupBy("run").agg(F.count("*").alias("total"))
+    return known.join(counted, "run").select("pattern", "total")
+
+
+def rated_patterns(edges: DataFrame, totals: DataFrame, rounds: int = 3, prior: float = 2.0) -> DataFrame:
+    """Rate patterns and instances by each other; returns ``pattern`` and ``trust``.
+
+    A pattern's trust is the sum of its instances' ratings over all places where
+    its words occur (``totals``), drawn to zero by ``prior`` unrated ones. An
+    instance that is no seed is rated by the mean trust of its patterns, so
+    agreement can spread but not create itself.
     """
+    edges = edges.join(totals, "pattern", "left")
     rated = edges.withColumn("rating", F.col("seed").cast("double"))
     for step in range(rounds):
-        trust = rated.groupBy("pattern").agg((F.sum("rating") / (F.count("*") + prior)).alias("trust"),
-                                             F.sum(F.col("seed").cast("long")).alias("seeds"))
+        # Words that touch an identifier are no words of their own in the totals.
+        places = F.greatest(F.sum("times"), F.coalesce(F.max("total"), F.lit(0)))
+        trust = rated.groupBy("pattern").agg((F.sum(F.col("rating") * F.col("times")) / (places + prior)).alias("trust"))
         if step == rounds - 1:
             return trust
         ratings = edges.where(~F.col("seed")).join(trust, "pattern").groupBy("instance").agg(F.avg("trust").alias("mean"))
         rated = edges.join(ratings, "instance", "left").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")).alias("rating"))
+            "pattern", "instance", "seed", "times", "total", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")).alias("rating"))
     return rated
 
 
@@ -130,13 +154,17 @@ def learn_patterns(docs: DataFrame, folder: str, least_trust: float = 0.6, least
     """Table of the patterns to trust (``pattern``), learned from all documents.
 
     A pattern needs ``least_seeds`` different seeds, in a corpus of any size.
-    ``folder`` takes the table of edges, which the rounds read again, and the result.
+    ``folder`` takes the tables that the rounds read again, and the result.
     """
-    evidence(docs).write.parquet(f"{folder}/evidence")
-    edges = docs.sparkSession.read.parquet(f"{folder}/evidence")
-    trusted = rated_patterns(edges).where((F.col("trust") >= least_trust) & (F.col("seeds") >= least_seeds))
-    trusted.select("pattern").write.parquet(f"{folder}/patterns")
-    return docs.sparkSession.read.parquet(f"{folder}/patterns")
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    edges = kept(evidence(docs), "evidence")
+    seeded = kept(edges.where("seed").groupBy("pattern").count().where(F.col("count") >= least_seeds).select("pattern"), "seeded")
+    totals = kept(occurrences(docs, seeded), "totals")
+    trusted = rated_patterns(edges.join(seeded, "pattern", "left_semi"), totals).where(F.col("trust") >= least_trust)
+    return kept(trusted.select("pattern"), "patterns")
 
 
 def _text_key(text: Column) -> Column:
@@ -145,14 +173,14 @@ def _text_key(text: Column) -> Column:
 
 
 def _known_by_context(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Per text with any: ``found_key`` and ``found``, the places of unknown identifiers that follow a trusted pattern."""
+    """Per text with any: ``found_key`` and ``found``, the places of unknown identifiers beside a trusted pattern."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                rows = [(i, a, b, _pattern(text, a)) for i, text in enumerate(part.column(1).to_pylist()) if text
-                        for a, b in _unknown(text, stated_forms(text))]
+                rows = [(i, a, b, p) for i, text in enumerate(part.column(1).to_pylist()) if text
+                        for a, b in _unknown(text, stated_forms(text)) for p in _patterns(text, a, b)]
                 of, start, end, pattern = zip(*rows) if rows else ((), (), (), ())
                 yield pa.record_batch([part.column(0).take(pa.array(of, pa.int64())), pa.array(start, pa.int64()), pa.array(end, pa.int64()),
                                        pa.array(pattern, pa.string())], ["found_key", "start", "end", "pattern"])
@@ -167,7 +195,7 @@ def find_spans(docs: DataFrame, patterns: DataFrame, id_col: str = "doc_id", tex
     """Per document: its id and ``spans``, structs of kind, start and end in characters.
 
     Stated forms come first, by kind and start; then, as kind ``other``, the
-    unknown identifiers that follow a trusted pattern.
+    unknown identifiers beside a trusted pattern.
     """
     struct = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
