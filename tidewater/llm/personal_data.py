@@ -167,13 +167,13 @@ def learn_patterns(docs: DataFrame, folder: str, least_trust: float = 0.6, least
     return kept(trusted.select("pattern"), "patterns")
 
 
-def _text_key(text: Column) -> Column:
-    """128 bits that stand for a text."""
-    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit("b"), text).alias("b"))
+def _row_key(row_id: Column, text: Column) -> Column:
+    """128 bits that stand for a document; with the id, so that copies of a text spread over tasks."""
+    return F.struct(F.xxhash64(row_id, text).alias("a"), F.xxhash64(F.lit("b"), row_id, text).alias("b"))
 
 
-def _known_by_context(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Per text with any: ``found_key`` and ``found``, the places of unknown identifiers beside a trusted pattern."""
+def _known_by_context(docs: DataFrame, patterns: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per document with any: ``found_key`` and ``found``, the places of unknown identifiers beside a trusted pattern."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +185,7 @@ def _known_by_context(texts: DataFrame, patterns: DataFrame) -> DataFrame:
                 yield pa.record_batch([part.column(0).take(pa.array(of, pa.int64())), pa.array(start, pa.int64()), pa.array(end, pa.int64()),
                                        pa.array(pattern, pa.string())], ["found_key", "start", "end", "pattern"])
 
-    places = texts.select(_text_key(F.col("text")).alias("found_key"), "text").mapInArrow(
+    places = docs.select(_row_key(F.col(id_col), F.col(text_col)).alias("found_key"), F.col(text_col)).mapInArrow(
         run, "found_key struct<a:bigint,b:bigint>, start bigint, end bigint, pattern string")
     return places.join(patterns, "pattern", "left_semi").groupBy("found_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
@@ -206,15 +206,15 @@ def find_spans(docs: DataFrame, patterns: DataFrame, id_col: str = "doc_id", tex
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.list_(struct))], ["id", "key", "stated"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), _text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), _row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
     stated = rows.mapInArrow(run, f"id {kind}, key struct<a:bigint,b:bigint>, stated array<struct<kind:string,start:bigint,end:bigint>>")
-    known = _known_by_context(docs.select(F.col(text_col).alias("text")), patterns)
+    known = _known_by_context(docs, patterns, id_col, text_col)
     more = F.transform("found", lambda s: F.struct(F.lit("other").alias("kind"), s.start.alias("start"), s.end.alias("end")))
     spans = F.when(F.col("found").isNull(), F.col("stated")).otherwise(F.concat("stated", more))
     return stated.join(known, F.col("key") == F.col("found_key"), "left").select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
-def masked(docs: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+def masked(docs: DataFrame, patterns: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every span's text replaced by its kind in brackets; null stays null."""
 
     def mask(text: str, others: Iterable[dict]) -> str:
@@ -232,6 +232,6 @@ def masked(docs: DataFrame, patterns: DataFrame, text_col: str = "text") -> Data
     def masked_texts(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([mask(t, () if f is None else f) if t else t for t, f in zip(texts, found, strict=True)], dtype=object)
 
-    known = _known_by_context(docs.select(F.col(text_col).alias("text")), patterns)
-    joined = docs.join(known, _text_key(docs[text_col]) == known["found_key"], "left")
+    known = _known_by_context(docs, patterns, id_col, text_col)
+    joined = docs.join(known, _row_key(docs[id_col], docs[text_col]) == known["found_key"], "left")
     return joined.select(*[masked_texts(docs[c], known["found"]).alias(c) if c == text_col else docs[c] for c in docs.columns])
