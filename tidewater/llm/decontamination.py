@@ -36,9 +36,9 @@ def _seeds(texts: DataFrame, words: Column) -> DataFrame:
 
     The words after a place are laid beside it, so that hashing needs no lambda, which Spark would interpret.
     """
-    beside = bound(words, lambda w: F.arrays_zip(*[F.slice(w, i + 1, F.size(w)).alias(f"w{i}") for i in range(REACH)]))
     kept = [c for c in texts.columns if c not in ("text", "item_words")]
-    placed = texts.select(*kept, F.posexplode(beside).alias("at", "w"))
+    beside = F.arrays_zip(*[F.slice("words", i + 1, F.size("words")).alias(f"w{i}") for i in range(REACH)])
+    placed = texts.select(*kept, words.alias("words")).select(*kept, F.posexplode(beside).alias("at", "w"))
     word = [F.col("w").getField(f"w{i}") for i in range(REACH)]
     hashes = [F.when(word[seed[-1]].isNotNull(), F.xxhash64(F.lit(n), *[word[i] for i in seed])) for n, seed in enumerate(SEEDS)]
     return placed.select(*kept, "at", F.explode(F.array(*hashes)).alias("h")).where(F.col("h").isNotNull())
