@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (
     bpe, decontamination, license_spans, near_duplicates, personal_data, quality_network, quality_rules,
-    repeated_passages, section_tokens, toxicity,
+    repeated_passages, section_tokens, source_mix, token_alignment, toxicity,
 )
 from tidewater.llm.queries import vocabulary_file
 from tidewater.session import run_folder
@@ -28,6 +28,10 @@ def _ranks(spark):
     return bpe.read_definition(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
+def _alignment(spark, docs):
+    return token_alignment.align(docs, *(token_alignment.read_bytes(spark, vocabulary_file(f)) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+
+
 OPERATORS = {
     "quality network": lambda s, d: quality_network.score(d, quality_network.fit(d, _labels(s))),
     "quality rules": lambda s, d: quality_rules.judged(d, quality_rules.cascade_order(d)),
@@ -38,6 +42,8 @@ OPERATORS = {
     "byte pairs": lambda s, d: bpe.encode_decode(d, bpe.read_definition(s, vocabulary_file(bpe.VOCABULARY))),
     "licenses": lambda s, d: license_spans.scan(d),
     "repeated passages": lambda s, d: repeated_passages.without_repeats(d),
+    "token alignment": _alignment,
+    "source mix": lambda s, d: source_mix.mix(d, run_folder(s, "test")),
 }
 
 
@@ -45,7 +51,7 @@ OPERATORS = {
 def test_one_result_per_row(spark, name):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     # Columns of these names also exist inside the operators.
-    for column in ("id", "words", "digits", "component", "spans", "score", "kept", "h"):
+    for column in ("id", "words", "digits", "component", "spans", "score", "kept", "h", "source", "size", "row", "groups"):
         docs = docs.withColumn(column, F.lit(uuid.uuid4().hex))
     got = [row.doc_id for row in OPERATORS[name](spark, docs).collect()]
     assert sorted(got, key=str) == sorted((r[0] for r in ROWS), key=str)

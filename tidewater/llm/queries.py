@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    bpe, decontamination, license_spans, near_duplicates, personal_data, quality_network, quality_rules,
-    repeated_passages, section_tokens, toxicity,
+    bpe, conversation_repair, decontamination, license_spans, near_duplicates, personal_data, quality_network,
+    quality_rules, repeated_passages, section_tokens, source_mix, token_alignment, toxicity,
 )
 from tidewater.llm.labelled import held_out
 from tidewater.session import run_folder
@@ -110,3 +110,40 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults of every conversation in ``turns``, the cheapest repair and a digest of the repaired turns.
+
+    Takes turns instead of a folder, so that any table of conversations will do.
+    """
+    folder = run_folder(turns.sparkSession, "conversations")
+    conversation_repair.plan_repairs(turns).write.parquet(f"{folder}/plans")
+    plans = turns.sparkSession.read.parquet(f"{folder}/plans")
+    texts = conversation_repair.digests(conversation_repair.repaired(turns, plans)).withColumnRenamed("conv_id", "id")
+    # A conversation whose turns are all deleted has no repaired turns.
+    return plans.join(texts, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        *plans.columns, F.coalesce("sha256", _digest(F.lit(""))).alias("repaired_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token groups and links of every document between a byte-level and a piece vocabulary.
+
+    ``n_best`` counts the links whose pair of ids no other pair of the same
+    first id exceeds in documents, ``count_sum`` adds up the documents of all links.
+    """
+    files = [token_alignment.read_bytes(spark, vocabulary_file(f)) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found, out = token_alignment.align(_table(spark, folder, "documents"), *files), run_folder(spark, "alignment")
+    digest = F.when(F.col("groups") == "", "").otherwise(_digest(F.col("groups"))).alias("groups_sha256")
+    found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times",
+                 F.monotonically_increasing_id().alias("row")).write.parquet(f"{out}/aligned")
+    found = spark.read.parquet(f"{out}/aligned")
+    token_alignment.pair_counts(found).write.parquet(f"{out}/counts")
+    return token_alignment.rated(found, spark.read.parquet(f"{out}/counts")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document, by its source's target."""
+    return source_mix.mix(_table(spark, folder, "documents"), run_folder(spark, "source-mix")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
