@@ -132,10 +132,9 @@ def test_alignment_against_byte_ranges(spark, files):
         if not text or "▁" in text:
             continue
         raw, spans = (" " + text).encode(), []
-        chars = {c: n for n, c in token_alignment._byte_of().items()}
         names = [[len(a.id_to_token(t)) for t in a.encode(" " + text, add_special_tokens=False).ids],
                  [1 if b.is_byte(t) else len(b.id_to_piece(t).replace("▁", " ").encode()) for t in b.encode(text)]]
-        assert len(chars) == 256 and all(sum(n) == len(raw) for n in names)
+        assert all(sum(n) == len(raw) for n in names)
         for lengths, ids in zip(names, (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text))):
             at, side = 0, []
             for n, t in zip(lengths, ids):

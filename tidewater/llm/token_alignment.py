@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -55,11 +56,13 @@ def common_groups(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
     The last ends are equal.
     """
+    if len(a) == 1 or len(b) == 1:
+        return [(len(a), len(b))]
     found, open_ = [], [(0, len(a) - 1, 0, len(b) - 1)]
     while open_:
         a0, a1, b0, b1 = open_.pop()  # the last tokens, a1 and b1, end together
         middle = (a0 + a1 - 1) // 2
-        for step in range(a1 - a0):
+        for step in range(a1 - a0 if b0 < b1 else 0):
             i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
             j = bisect_left(b, a[i], b0, b1)
             if b[j] == a[i]:
@@ -70,20 +73,16 @@ def common_groups(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-def overlaps(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
+def overlaps(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Places of all pairs of tokens whose bytes overlap, from the ends of all tokens."""
-    i = j = 0
-    while i < len(a):
-        yield i, j
-        end = min(a[i], b[j])
-        i, j = i + (a[i] == end), j + (b[j] == end)
-
-
-def _byte_of() -> dict[str, int]:
-    """Byte for each character of a byte-level vocabulary: visible ones stand for themselves, the rest for U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return {chr(b if b in visible else next(spare)): b for b in range(256)}
+    found, j = [], 0
+    for i, end in enumerate(a):
+        found.append((i, j))
+        while b[j] < end:
+            j += 1
+            found.append((i, j))
+        j += b[j] == end
+    return found
 
 
 class Aligner:
@@ -93,8 +92,9 @@ class Aligner:
         self.bytes_tokenizer = Tokenizer.from_str(byte_definition)
         self.bytes_tokenizer.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        byte = _byte_of()
-        self.a_bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in self.bytes_tokenizer.get_vocab(with_added_tokens=False).items()}
+        # Such a vocabulary writes every byte as one character and gives all of them back.
+        lengths = {i: len(t) for t, i in self.bytes_tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.a_length = [lengths.get(i, 0) for i in range(max(lengths) + 1)]
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self.by_word = not any(re.search(r"[^\s▁][▁\n]", p) for p in names)
@@ -105,15 +105,15 @@ class Aligner:
         a = self.bytes_tokenizer.encode(text, add_special_tokens=False).ids
         # The piece side puts a space before whatever it is given, unless that is nothing.
         b = self.pieces.encode(text[1:]) if text[0] == " " and len(text) > 1 else self.pieces.encode("x" + text)[1:]
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode():
+        raw, b_bytes = text.encode(), [self.b_bytes[i] for i in b]
+        a_ends, b_ends = list(accumulate([self.a_length[i] for i in a])), list(accumulate(map(len, b_bytes)))
+        if b"".join(b_bytes) != raw or a_ends[-1] != len(raw):
             return None
-        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
         groups, i, j = [], 0, 0
         for k, l in common_groups(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:l]))}")
+            groups.append(f"{a[i]}|{b[j]}" if k - i == l - j == 1 else f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:l]))}")
             i, j = k, l
-        links = np.array([a[i] << 32 | b[j] for i, j in overlaps(a_ends, b_ends)], np.int64)
+        links = array("q", [a[i] << 32 | b[j] for i, j in overlaps(a_ends, b_ends)])
         return Aligned(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
 
     def text(self, text: str | None) -> Aligned:
