@@ -29,7 +29,9 @@ def _texts(seed: int, n: int, words: int = 80, vocabulary: int = 400) -> list[st
     return [" ".join(f"w{rng.randrange(vocabulary)}é" for _ in range(words)) for _ in range(n)]
 
 
-def test_near_duplicate_groups(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_near_duplicate_groups(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng, rows = random.Random(3), []
     for text in _texts(1, 12):
         words = text.split()
@@ -54,6 +56,19 @@ def test_near_duplicate_groups(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_rows_grow_in_proportion_to_a_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    text, sizes = _texts(11, 1, 300)[0].split(), []
+    for n in (100, 200):
+        rows = [(i, " ".join([*text[:i % 300], f"x{i}", *text[i % 300:]])) for i in range(n)]
+        folder = run_folder(spark, "test")
+        found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA), folder)
+        assert {r.component_id for r in found.collect()} == {0}
+        members, groups = (spark.read.parquet(f"{folder}/{name}") for name in ("members", "groups"))
+        sizes.append(members.count() + (groups.agg(F.sum(F.size("ids"))).first()[0] or 0))
+    assert sizes[1] <= 2.2 * sizes[0]
+
+
 def test_links_between_components():
     sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4], [1, 2, 3, 4, 5], [9], [1, 2, 3, 4, 6], [9, 10])]
     links = list(near_duplicates.joining_links([1, 2, 3, 4, 5], np.array([1, 2, 3, 4, 5]), sets, 75))

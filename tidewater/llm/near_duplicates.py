@@ -12,8 +12,9 @@ members whose sketches allow a link into another component are compared on their
 full sets, too. So no link between different sets is skipped, and a bucket
 yields no more links than it has members.
 
-Large buckets are cut into blocks, by members and by shingles, and pairs of
-blocks are compared in tasks of their own. Null and empty texts have no shingles and no links. A row without an
+Members of a large bucket are compared with one hub first. What that leaves open
+is cut into blocks, by members and by shingles, and pairs of blocks are compared
+in tasks of their own. Null and empty texts have no shingles and no links. A row without an
 id is kept and linked with nothing. Repeated rows get equal results. Other
 columns are ignored.
 """
@@ -100,15 +101,42 @@ def described(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(run, "id long, n_shingles long, set_key string, bands array<long>, sketch binary")
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """Distinct groups (``ids``) of nodes that share a band key, large ones as pairs of blocks."""
+def _members(nodes: DataFrame) -> DataFrame:
+    """Nodes (``id``) by band key, with the number of ``blocks`` that the key's bucket is worth and its ``hub``, the smallest node."""
     members = nodes.select("id", "n_shingles", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).where("n > 1")
+    shared = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"), F.min("id").alias("hub")).where("n > 1")
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.least("n", F.col("s") / BLOCK_SHINGLES))).cast("int")
-    members = members.join(shared, "key").select("key", "id", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    groups = members.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return groups.agg(F.array_sort(F.collect_set("id")).alias("ids")).where("size(ids) > 1").select("ids").distinct()
+    return members.join(shared, "key").select("key", "id", "hub", blocks.alias("blocks"))
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a large bucket with one hub, the smallest of its large buckets."""
+    return members.where("blocks > 1 and hub < id").groupBy(F.col("id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b")
+
+
+def _buckets(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """Distinct groups (``ids``) of nodes that share a band key and may hold links still to be found.
+
+    In a large bucket, members linked with its hub already (by the components in
+    ``settled``) need no comparison with each other. They are dealt into blocks that
+    meet only blocks of open members; blocks of open members meet each other, too.
+    So a bucket of copies takes no more rows than it has members.
+    """
+    small = members.where("blocks = 1").groupBy("key").agg(F.array_sort(F.collect_list("id")).alias("ids")).select("ids")
+    large = members.where("blocks > 1")
+    of = lambda name: settled.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+    # The smallest node of a component has no row of its own.
+    large = large.join(of("id"), "id", "left").join(of("hub"), "hub", "left").withColumn(
+        "open", F.coalesce("id_component", "id") != F.coalesce("hub_component", "hub"))
+    left = large.groupBy("key").agg(F.count_if("open").alias("n_open"), F.count("*").alias("n")).where("n_open > 0")
+    dealt = large.join(left, "key").withColumn("n_blocks", F.ceil(F.col("blocks") * F.col("n_open") / F.col("n")).cast("int"))
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("open"), F.col("n_blocks")).otherwise(F.col("blocks"))).cast("int")
+    # Open blocks are numbered from 0, blocks of settled members from -1 down.
+    dealt = dealt.withColumn("own", F.when(F.col("open"), own).otherwise(-1 - own))
+    others = F.sequence(F.when(F.col("open"), -F.col("blocks")).otherwise(0), F.col("n_blocks") - 1)
+    dealt = dealt.select("key", "id", "own", F.explode(others).alias("other"))
+    groups = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return small.union(groups.agg(F.array_sort(F.collect_set("id")).alias("ids")).where("size(ids) > 1").select("ids")).distinct()
 
 
 def _tree(apart: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
@@ -267,18 +295,22 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 75, id_col: str
     nodes = linkable.join(classes, (linkable["set_key"] == classes["set_key"]) & (linkable["id"] == classes["node"])).select(
         "id", "n_shingles", "bands", "sketch").dropDuplicates(["id"])
     nodes = stored(nodes, "nodes")
-    groups = stored(_buckets(nodes), "groups")
     limit = most_differing_bits(percent / 100)
 
     def texts(wanted: DataFrame) -> DataFrame:
         rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         return rows.join(wanted.distinct(), "id", "left_semi").dropDuplicates(["id"])
 
-    near = stored(_trees(groups, nodes, limit), "near")
-    links = stored(_confirmed(near, texts(near.select(F.explode(F.array("a", "b")).alias("id"))), percent), "near_links")
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        return stored(_confirmed(pairs, texts(pairs.select(F.explode(F.array("a", "b")).alias("id"))), percent), name)
+
+    members = stored(_members(nodes), "members")
+    links = confirmed(stored(_hub_pairs(members), "hub_pairs"), "hub_links")
+    groups = stored(_buckets(members, connected_components(links, f"{folder}/hubs")), "groups")
+    links = links.union(confirmed(stored(_trees(groups, nodes, limit), "near"), "near_links"))
     components = connected_components(links, f"{folder}/first")
     undecided = stored(_undecided(groups, nodes, limit, components), "undecided")
-    links = links.union(_joined(undecided, texts(undecided.select("id")), percent))
+    links = links.union(stored(_joined(undecided, texts(undecided.select("id")), percent), "far_links"))
     components = connected_components(links, f"{folder}/last")
 
     labelled = classes.join(components.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").select(
