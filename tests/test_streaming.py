@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.lines import BASE, line_table, notice_payload, notice_rows, write_file
 from tidewater.sinks.tables import BatchTable, latest_per_key
 from tidewater.streaming import jobs
-from tidewater.streaming.dedup_state import dedup_stream
+from tidewater.streaming.dedup_state import STATE_NAME, dedup_stream
 
 NOW = jobs.StreamSettings(trigger={"availableNow": True})
 
@@ -194,6 +194,21 @@ def test_lines_and_notices_in_any_order_while_the_job_runs(spark, scratch):
     assert sorted(r.transaction_id for r in jobs.transaction_table(spark, out).collect()) == ["t1", "t2", "t3"]
 
 
+def test_a_trigger_opens_only_the_files_of_its_objects(spark, scratch):
+    lines, notices, out, ck = (f"{scratch}/{name}" for name in ("lines", "notices", "out", "ck"))
+    paths, objects = {"transactions": lines}, f"{scratch}/objects"
+    for i, name in enumerate(["a b.csv", "b.csv"]):
+        write_file(line_table(spark, {("bk", name): [TXN.format(i=i, u=1, a=5, d=6)]}), lines, f"part {i}.parquet")
+        add_notices(spark, scratch, f"n{i}.parquet", [(i, BASE, "transactions", notice_payload("bk", name))])
+        run(jobs.transaction_etl(spark, notices, lines, out, ck, NOW))
+        run(jobs.file_arrival_stream(spark, paths, objects, f"{ck}-arrivals", NOW))
+        # From here on, a job that opens the file again fails.
+        with open(f"{lines}/part {i}.parquet", "wb") as f:
+            f.write(b"unreadable")
+    assert sorted(r.transaction_id for r in jobs.transaction_table(spark, out).collect()) == ["t0", "t1"]
+    assert BatchTable(spark, objects, jobs.OBJECT_SCHEMA).read().count() == 2
+
+
 def test_object_in_several_files_is_one_object(spark, scratch):
     ticks = [f"2023-01-01 09:00:1{i},A,20,1" for i in range(4)]
     whole = line_table(spark, {("b", "k.csv"): ticks})
@@ -208,6 +223,30 @@ def test_object_in_several_files_is_one_object(spark, scratch):
     assert [(r.ticks, r.objects) for r in jobs.global_state(spark, f"{scratch}/state").collect()] == [(4, 1)]
 
 
+def test_admissions_leave_the_state_after_their_lifetime(spark, scratch):
+    schema = "timestamp string, ticker string, price double, volume double, arrival timestamp"
+    seen, held = [], []
+
+    def arrive(name, *arrivals):
+        rows = [("t", ticker, 1.0, 2.0, BASE + dt.timedelta(seconds=o)) for ticker, o in arrivals]
+        write_file(spark.createDataFrame(rows, schema), f"{scratch}/staged", name)
+        dedup_stream(spark.readStream.schema(schema).parquet(f"{scratch}/staged"), 60, buckets=64, disorder="0 seconds").writeStream.foreachBatch(
+            lambda df, b: seen.extend((r.ticker, int((r.arrival - BASE).total_seconds())) for r in df.collect())).option(
+            "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
+        state = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(f"{scratch}/ck")
+        held.append(sorted(t for r in state.collect() for t in r.value.admitted_us))
+
+    us = lambda seconds: int((BASE - dt.datetime(1970, 1, 1)).total_seconds() + seconds) * 1_000_000
+    arrive("1.parquet", ("A", 0), ("B", 20), ("A", 30))
+    assert held[-1] == [us(0), us(20)]
+    arrive("2.parquet", ("C", 61))  # neither A nor its bucket gets a new row
+    assert held[-1] == [us(20), us(61)]
+    arrive("3.parquet", ("B", 79), ("C", 300))
+    assert held[-1] == [us(300)]
+    arrive("4.parquet", ("A", 301), ("late", 5), ("C", 359))
+    assert sorted(seen) == [("A", 0), ("A", 301), ("B", 20), ("C", 61), ("C", 300), ("late", 5)]
+
+
 def test_dedup_stream_takes_late_arrivals_and_restarts(spark, scratch):
     schema = "timestamp string, ticker string, price double, volume double, arrival timestamp"
     seen = []

@@ -33,6 +33,7 @@ from tidewater.operators.cards import (
     dead_letter_records,
     route_valid_invalid,
 )
+from tidewater.operators.dedup import record_key_columns
 from tidewater.operators.ingest import ingest_ticks_timed, ingest_ticks_tolerant, ingest_transactions
 from tidewater.operators.transactions import user_daily_spend, with_txn_day
 from tidewater.schemas import CARD_COLUMNS, LINE_SCHEMA, TRANSACTION_COLUMNS
@@ -40,9 +41,8 @@ from tidewater.sinks.layout import TRANSACTION_TABLE_SCHEMA
 from tidewater.sinks.tables import BatchTable
 from tidewater.sources.lookups import lookup_table_load
 from tidewater.sources.notices import DEFAULT_SCHEME
-from tidewater.sources.tables import spread
 from tidewater.streaming.dedup_state import ADMITTED_SCHEMA, dedup_stream
-from tidewater.streaming.intake import consume, start_intake, usable_notice_stream
+from tidewater.streaming.intake import ObjectFiles, consume, start_intake, usable_notice_stream
 from tidewater.streaming.sources import stream_table
 
 
@@ -67,8 +67,9 @@ def _write_or_consume(table: BatchTable, df: DataFrame, batch_id: int) -> None:
         table.write_batch(df, batch_id)
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
+def _staged(spark: SparkSession, table: BatchTable, settings: StreamSettings) -> DataFrame:
+    """Stream of a staging table's rows, at most the set number of files at a time."""
+    return stream_table(spark, table.path, table.full_schema(), settings.max_files_per_trigger)
 
 
 # -- transactions -----------------------------------------------------------
@@ -87,7 +88,7 @@ def transaction_etl(spark: SparkSession, notices_path: str, lines_path: str, out
 
     notices = usable_notice_stream(spark, notices_path, "transactions", settings.scheme,
                                    settings.max_files_per_trigger)
-    return [start_intake(notices, lambda: _read_lines(spark, lines_path), handle, f"{checkpoint}/intake", settings.trigger)]
+    return [start_intake(notices, lines_path, handle, f"{checkpoint}/intake", settings.trigger)]
 
 
 def transaction_table(spark: SparkSession, output: str) -> DataFrame:
@@ -151,11 +152,11 @@ def ticker_minute_mean(spark: SparkSession, notices_path: str, lines_path: str,
 
     notices = usable_notice_stream(spark, notices_path, "ticks", settings.scheme,
                                    settings.max_files_per_trigger)
-    intake = start_intake(notices, lambda: _read_lines(spark, lines_path), stage, f"{checkpoint}/intake", settings.trigger)
+    intake = start_intake(notices, lines_path, stage, f"{checkpoint}/intake", settings.trigger)
     if "availableNow" in settings.trigger:
         intake.awaitTermination()
 
-    ticks = spark.readStream.schema(staged.full_schema()).parquet(staged.path)
+    ticks = _staged(spark, staged, settings)
     if watermark:
         ticks = ticks.withWatermark("ts", watermark)
     means = ticks.groupBy(F.window("ts", window).alias("w"), F.col("ticker").alias("Ticker")).agg(
@@ -191,7 +192,7 @@ TOTAL_CHANGELOG_SCHEMA = StructType([
 
 def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str, output: str, checkpoint: str,
                        settings: StreamSettings | None = None, lifetime_seconds: int = 60,
-                       disorder: str = "1 day") -> list[StreamingQuery]:
+                       disorder: str = "0 seconds") -> list[StreamingQuery]:
     """Notices on the 'ticks' topic -> expiring deduplication -> changelog of
     the all-time price total per ticker.
 
@@ -199,6 +200,9 @@ def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str,
     publish time), the stateful deduplication writing admitted ticks, and the
     running total. Spark does not allow an aggregation after the stateful
     deduplication in one query, hence the staging table between them.
+
+    An admission is forgotten once a tick arrives ``lifetime_seconds`` after it;
+    where notices come out of order, ``disorder`` keeps it for so much longer.
     """
     settings = _with_trigger(settings, 5)
     staged = BatchTable(spark, f"{output}/_staged_ticks", STAGED_TOLERANT_SCHEMA)
@@ -207,16 +211,17 @@ def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str,
     wait = "availableNow" in settings.trigger
 
     def stage(lines: DataFrame, batch_id: int) -> None:
-        ticks = ingest_ticks_tolerant(lines).select("timestamp", "ticker", "price", "volume", "arrival")
+        # Of copies with equal arrival one at most is admitted, so one is enough.
+        ticks = ingest_ticks_tolerant(lines).select(*record_key_columns(), "arrival").distinct()
         _write_or_consume(staged, ticks, batch_id)
 
     notices = usable_notice_stream(spark, notices_path, "ticks", settings.scheme,
                                    settings.max_files_per_trigger)
-    intake = start_intake(notices, lambda: _read_lines(spark, lines_path), stage, f"{checkpoint}/intake", settings.trigger)
+    intake = start_intake(notices, lines_path, stage, f"{checkpoint}/intake", settings.trigger)
     if wait:
         intake.awaitTermination()
 
-    staged_stream = spark.readStream.schema(staged.full_schema()).parquet(staged.path)
+    staged_stream = _staged(spark, staged, settings)
     kept = dedup_stream(staged_stream, lifetime_seconds, disorder=disorder)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
@@ -232,7 +237,7 @@ def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str,
     if wait:
         dedup.awaitTermination()
 
-    admitted_stream = spark.readStream.schema(admitted.full_schema()).parquet(admitted.path)
+    admitted_stream = _staged(spark, admitted, settings)
     totals = admitted_stream.groupBy(F.col("ticker").alias("Ticker")).agg(
         F.round(F.sum("price"), 4).alias("Total_Price")
     )
@@ -320,18 +325,21 @@ def file_arrival_stream(spark: SparkSession, lines_paths: dict[str, str], output
     for s in streams[1:]:
         lines = lines.unionByName(s)
 
+    files = {kind: ObjectFiles(spark, path, f"{checkpoint}/files-{kind}") for kind, path in lines_paths.items()}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # An object's lines may lie in several files: it is emitted with the
         # first of them, counted over all that have landed, and never again.
         key = ["kind", "bucket", "object_name"]
         seen = table.read().filter(F.col("batch_id") != batch_id).select(*key)
-        fresh = batch.select(*key).distinct().join(seen, key, "left_anti")
+        fresh = batch.select(*key).distinct().join(seen, key, "left_anti").persist()
         landed = reduce(DataFrame.unionByName, (
-            spark.read.schema(LINE_SCHEMA).parquet(path).withColumn("kind", F.lit(kind)) for kind, path in lines_paths.items()))
+            held.lines_of(fresh.filter(F.col("kind") == kind), held.refresh()).withColumn("kind", F.lit(kind)) for kind, held in files.items()))
         objects = landed.join(fresh, key, "left_semi").groupBy(*key).agg(
             F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("line_count"))
         _write_or_consume(table, objects, batch_id)
         consume(batch)
+        fresh.unpersist()
 
     q = (
         lines.writeStream.foreachBatch(handle)
@@ -369,7 +377,7 @@ def card_validation(spark: SparkSession, notices_path: str, lines_path: str, iss
 
     notices = usable_notice_stream(spark, notices_path, "cards", settings.scheme,
                                    settings.max_files_per_trigger)
-    return [start_intake(notices, lambda: _read_lines(spark, lines_path), handle, f"{checkpoint}/intake", settings.trigger)]
+    return [start_intake(notices, lines_path, handle, f"{checkpoint}/intake", settings.trigger)]
 
 
 ACCEPTED_TABLE_SCHEMA = StructType(
