@@ -4,12 +4,13 @@ repeat rows, and replays add nothing."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tests.lines import BASE, line_table, notice_payload, notice_rows, write_file
 from tidewater.sinks.tables import BatchTable, latest_per_key
-from tidewater.streaming import jobs
+from tidewater.streaming import jobs, text_files
 from tidewater.streaming.dedup_state import STATE_NAME, dedup_stream
 
 NOW = jobs.StreamSettings(trigger={"availableNow": True})
@@ -262,3 +263,45 @@ def test_dedup_stream_takes_late_arrivals_and_restarts(spark, scratch):
         )
         q.awaitTermination()
     assert sorted((k, int((t - BASE).total_seconds())) for k, t in seen) == [("X", 0), ("X", 3600), ("X", 7200), ("late", 10)]
+
+
+def test_text_files_become_numbered_lines_once(spark, scratch):
+    files = {"ticks/tk/a b+c%20.csv": (b"timestamp,ticker\r\n\n \"x\", y \r\rz\r\nlast", ["timestamp,ticker", "", ' "x", y \r\rz', "last"]),
+             "cards/cd/day 1/=k.csv": ("é\t\n\n".encode(), ["é\t", ""]),
+             "cards/cd/empty.csv": (b"", []),
+             "transactions/tx/long.csv": ("\n".join(f"line {i}" for i in range(9_000)).encode(), [f"line {i}" for i in range(9_000)])}
+
+    def land(*names):
+        for name in names:
+            path = f"{scratch}/landing/{name}"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(f"{os.path.dirname(path)}/_unfinished", "wb") as f:
+                f.write(files[name][0])
+            os.rename(f.name, path)
+
+    def lines():
+        found = text_files.line_table(spark, f"{scratch}/lines").read().collect()
+        assert len(found) == len({(r.kind, r.bucket, r.object_name, r.line_no) for r in found})
+        return {f"{r.kind}/{r.bucket}/{r.object_name}:{r.line_no}": r.line for r in found}
+
+    def expected(*names):
+        return {f"{name}:{i + 1}": line for name in names for i, line in enumerate(files[name][1])}
+
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")  # the long file is read in many blocks
+    try:
+        first, *rest = files
+        land(first)
+        query, = text_files.landing_folder_ingest(spark, f"{scratch}/landing", f"{scratch}/lines", f"{scratch}/ck")
+        query.processAllAvailable()
+        assert lines() == expected(first)
+        land(rest[0])
+        os.utime(f"{scratch}/landing/{rest[0]}", (10**9, 10**9))  # a copy that kept an old time stamp
+        query.processAllAvailable()
+        query.stop()
+        land(*rest[1:])
+        for _ in range(2):
+            run(text_files.landing_folder_ingest(spark, f"{scratch}/landing", f"{scratch}/lines", f"{scratch}/ck", NOW))
+        assert lines() == expected(*files)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)

@@ -35,7 +35,11 @@ class _FileSystem:
     def mkdirs(self, p: str) -> None:
         self.fs.mkdirs(self.path(p))
 
-    def rename(self, src: str, dst: str) -> bool:
+    def rename(self, src: str, dst: str) -> None:
+        if not self._renamed(src, dst):
+            raise OSError(f"{src} could not be moved to {dst}")
+
+    def _renamed(self, src: str, dst: str) -> bool:
         return bool(self.fs.rename(self.path(src), self.path(dst)))
 
     def touch(self, p: str) -> None:
@@ -218,8 +222,7 @@ def append_new_batches(changes: DataFrame, batches: DataFrame, path: str) -> Dat
     if last is not None and last > held:
         staged = f"{path}/_incoming/{uuid.uuid4().hex}"
         changes.filter(F.col("batch_id") > held).write.parquet(staged)
-        if not fs.rename(staged, f"{path}/upto={last}"):
-            raise RuntimeError(f"batches up to {last} could not be moved into {path}")
+        fs.rename(staged, f"{path}/upto={last}")
     return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 

@@ -55,7 +55,7 @@ class StreamSettings:
     max_files_per_trigger: int | None = None
 
 
-def _with_trigger(settings: StreamSettings | None, seconds: int = 1) -> StreamSettings:
+def with_trigger(settings: StreamSettings | None, seconds: int = 1) -> StreamSettings:
     settings = settings or StreamSettings()
     return settings if settings.trigger else replace(settings, trigger={"processingTime": f"{seconds} seconds"})
 
@@ -78,7 +78,7 @@ def transaction_etl(spark: SparkSession, notices_path: str, lines_path: str, out
                     settings: StreamSettings | None = None) -> list[StreamingQuery]:
     """Notices on the 'transactions' topic -> typed transactions table,
     partitioned by txn_day and sorted by user and merchant within a day."""
-    settings = _with_trigger(settings)
+    settings = with_trigger(settings)
     table = BatchTable(spark, output, TRANSACTION_TABLE_SCHEMA, partition_cols=("txn_day",),
                        sort_cols=("user_id", "merchant"))
 
@@ -99,7 +99,7 @@ def user_daily_spend_stream(spark: SparkSession, lines_path: str, output: str, c
                             settings: StreamSettings | None = None) -> list[StreamingQuery]:
     """Landed transaction files -> running spend per user, day and currency,
     written as an update-mode changelog per micro-batch."""
-    settings = _with_trigger(settings)
+    settings = with_trigger(settings)
     table = BatchTable(spark, output, USER_SPEND_TABLE_SCHEMA)
     lines = stream_table(spark, lines_path, LINE_SCHEMA, settings.max_files_per_trigger)
     totals = user_daily_spend(ingest_transactions(lines))
@@ -143,7 +143,7 @@ def ticker_minute_mean(spark: SparkSession, notices_path: str, lines_path: str,
     Two queries share a staging table of parsed ticks: the intake query
     (notices joined with lines) and the windowed aggregation.
     """
-    settings = _with_trigger(settings)
+    settings = with_trigger(settings)
     staged = BatchTable(spark, f"{output}/_staged_ticks", STAGED_TIMED_SCHEMA)
     changelog = BatchTable(spark, f"{output}/changelog", MEAN_CHANGELOG_SCHEMA)
 
@@ -204,7 +204,7 @@ def ticker_dedup_total(spark: SparkSession, notices_path: str, lines_path: str,
     An admission is forgotten once a tick arrives ``lifetime_seconds`` after it;
     where notices come out of order, ``disorder`` keeps it for so much longer.
     """
-    settings = _with_trigger(settings, 5)
+    settings = with_trigger(settings, 5)
     staged = BatchTable(spark, f"{output}/_staged_ticks", STAGED_TOLERANT_SCHEMA)
     admitted = BatchTable(spark, f"{output}/admitted", ADMITTED_SCHEMA)
     changelog = BatchTable(spark, f"{output}/changelog", TOTAL_CHANGELOG_SCHEMA)
@@ -273,7 +273,7 @@ def global_window_state(spark: SparkSession, lines_path: str, output: str, check
     ``global_state`` adds them up. So an object counts once, however its lines
     are split over files and micro-batches.
     """
-    settings = _with_trigger(settings)
+    settings = with_trigger(settings)
     table = BatchTable(spark, output, GLOBAL_PARTIAL_SCHEMA)
     lines = stream_table(spark, lines_path, LINE_SCHEMA, settings.max_files_per_trigger)
 
@@ -315,7 +315,7 @@ def file_arrival_stream(spark: SparkSession, lines_paths: dict[str, str], output
     """Watched landing folders -> one event per landed object (kind, bucket,
     object, landing time, line count). ``lines_paths`` maps a kind
     ('transactions', 'ticks', 'cards') to its line table location."""
-    settings = _with_trigger(settings)
+    settings = with_trigger(settings)
     table = BatchTable(spark, output, OBJECT_SCHEMA)
     streams = [
         stream_table(spark, path, LINE_SCHEMA, settings.max_files_per_trigger).withColumn("kind", F.lit(kind))
@@ -362,7 +362,7 @@ def card_validation(spark: SparkSession, notices_path: str, lines_path: str, iss
 
     Every micro-batch joins the allow-lists as they were when the job started.
     """
-    settings = _with_trigger(settings)
+    settings = with_trigger(settings)
     lookups = lookup_table_load(spark.read.parquet(issuer_flags_path), spark.read.parquet(card_type_flags_path))
     accepted_table = BatchTable(spark, f"{output}/accepted", ACCEPTED_TABLE_SCHEMA)
     dead_table = BatchTable(spark, f"{output}/dead_letter", DEAD_LETTER_TABLE_SCHEMA)
