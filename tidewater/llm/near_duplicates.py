@@ -36,6 +36,7 @@ BANDS, ROWS = 32, 4
 SAMPLES, SKETCH_BITS = 256, 1024
 BLOCK, BLOCK_SHINGLES = 1_000, 2_000_000
 SALTS = 16
+MOST_SENT_IDS = 2_000_000
 
 _rng = np.random.default_rng(5)
 _FACTOR = _rng.integers(0, 2**62, (SAMPLES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -298,8 +299,12 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 75, id_col: str
     limit = most_differing_bits(percent / 100)
 
     def texts(wanted: DataFrame) -> DataFrame:
+        # Sending the wanted ids to the texts keeps all other texts out of the shuffle.
+        wanted = wanted.distinct()
+        if wanted.limit(MOST_SENT_IDS + 1).count() <= MOST_SENT_IDS:
+            wanted = F.broadcast(wanted)
         rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        return rows.join(wanted.distinct(), "id", "left_semi").dropDuplicates(["id"])
+        return rows.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         return stored(_confirmed(pairs, texts(pairs.select(F.explode(F.array("a", "b")).alias("id"))), percent), name)
