@@ -172,6 +172,20 @@ def test_rule_measures(spark):
             len(words), sum(map(len, words)), text.count("#"), lines, len(repeated))
 
 
+def test_long_white_space_is_encoded_as_in_short_texts(monkeypatch):
+    with open(vocabulary_file("byte_bpe_50k.tiktoken")) as f:
+        ranks = f.read()
+    split = section_tokens.encoding(ranks)[0]
+    for text in (" " * 1_000_000 + "a", "b" + "\n" * 1_000_000 + "b", "a" * 1_000_000, "x" + " " * 1_000_000):
+        edges = section_tokens.token_edges(ranks, text)
+        assert edges[0] == 0 and edges[-1] == len(text) and (np.diff(edges) > 0).all()
+    monkeypatch.setattr(section_tokens, "LONG_SPACE", re.compile(section_tokens.LONG_SPACE.pattern.replace("50000", "2")))
+    rng = random.Random(8)
+    for _ in range(2_000):
+        text = "".join(rng.choices(["a", "don't", " ", "  ", "\n", "\t", "\x1c", "\xa0", "é", "!", "12"], k=12))
+        assert section_tokens.encoded(ranks, text) == split.encode_ordinary(text), repr(text)
+
+
 def test_section_tokens_add_up(spark):
     ranks = bpe.read_definition(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
     text = "First line 日本\n\n  second line, longer\nlast"

@@ -16,6 +16,7 @@ lines. Repeated rows give repeated results. Other columns are ignored.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,28 +28,43 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encodings: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+#: White space too long for the pattern's look-ahead, which the encoder's stack has to hold.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 
+_encodings: dict[int, tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]] = {}
 
-def encoding(ranks: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder of a rank file's text, and the number of bytes of each token."""
+
+def encoding(ranks: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoder of a rank file's text, one that never splits a text, and the number of bytes of each token."""
     key = hash(ranks)
     if key not in _encodings:
         table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line.strip())}
         sizes = np.zeros(max(table.values()) + 1, np.int64)
         sizes[list(table.values())] = [len(t) for t in table]
         _encodings.clear()
-        _encodings[key] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
+        split, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (PATTERN, r"(?s:.+)"))
+        _encodings[key] = split, whole, sizes
     return _encodings[key]
 
 
+def encoded(ranks: str, text: str) -> list[int]:
+    """Token ids of a text. Long white space is encoded apart, but for the last character before a word, which goes with the word."""
+    split, whole, _ = encoding(ranks)
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += split.encode_ordinary(text[at:space.start()]) + whole.encode_ordinary(text[space.start():end])
+        at = end
+    return ids + split.encode_ordinary(text[at:])
+
+
 def token_edges(ranks: str, text: str) -> np.ndarray:
     """Character position at which each token starts, and the text's length at the end.
 
     A token that starts inside a character starts at that character.
     """
-    encoder, sizes = encoding(ranks)
-    ends = np.cumsum(sizes[np.array(encoder.encode_ordinary(text), np.int64)])
+    sizes = encoding(ranks)[-1]
+    ends = np.cumsum(sizes[np.array(encoded(ranks, text), np.int64)])
     starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
     if text.isascii():
         return np.append(starts, len(text))
