@@ -850,3 +850,36 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, currency, from_status, s
        count(*) AS transitions
 FROM v WHERE from_status IS NOT NULL AND from_status <> status GROUP BY ALL
 """
+
+# Files sharing records with an earlier file of their kind, by comparing every two files.
+RESENT_FILES = f"""
+WITH {_TRANSACTIONS}, {_TOLERANT_TICKS}, {_CARD_ROUTE},
+rec AS (
+  SELECT DISTINCT 'transactions' AS kind, bucket, object_name, landed_at,
+         CAST(ROW(transaction_id, user_id, amount, currency, transaction_type, transaction_time, merchant,
+                  location, status) AS VARCHAR) AS record FROM txn
+  UNION ALL
+  SELECT DISTINCT 'ticks', bucket, object_name, landed_at,
+         CAST(ROW(timestamp, ticker, price, volume) AS VARCHAR) FROM tol
+  UNION ALL
+  SELECT DISTINCT 'cards', c.bucket, c.object_name, l.landed_at,
+         CAST(ROW(transaction_id, event_timestamp, Card_Number, CVV, ExpiryDate, Issued_Date, Credit_Card_Name,
+                  First_Name, Last_Name, IssuerName, CardType) AS VARCHAR)
+  FROM cards c JOIN (SELECT DISTINCT bucket, object_name, landed_at FROM card_lines) l USING (bucket, object_name)
+  WHERE n = 11),
+links AS (
+  SELECT a.kind, a.bucket, a.object_name, a.record, b.landed_at, b.bucket AS ob, b.object_name AS oo
+  FROM rec a JOIN rec b ON a.kind = b.kind AND a.record = b.record
+   AND (b.landed_at, b.bucket, b.object_name) < (a.landed_at, a.bucket, a.object_name)),
+best AS (
+  SELECT kind, bucket, object_name, ob, oo, count(*) AS shared,
+         row_number() OVER (PARTITION BY kind, bucket, object_name
+                            ORDER BY count(*) DESC, landed_at, ob, oo) AS place
+  FROM links GROUP BY kind, bucket, object_name, landed_at, ob, oo)
+SELECT kind, bucket, object_name, r.records, l.repeated, ob AS original_bucket, oo AS original_name, shared
+FROM best
+JOIN (SELECT kind, bucket, object_name, count(*) AS records FROM rec GROUP BY ALL) r USING (kind, bucket, object_name)
+JOIN (SELECT kind, bucket, object_name, count(DISTINCT record) AS repeated FROM links GROUP BY ALL) l
+  USING (kind, bucket, object_name)
+WHERE place = 1
+"""
