@@ -40,21 +40,20 @@ def _cvv_number(cvv: Column) -> Column:
     return F.when(is_ascii_digits(cvv), cvv.try_cast("bigint"))
 
 
-def route_valid_invalid(lines: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Every non-header card line with its 11 fields (by position) and ``stage``.
-
-    ``lookups`` is the output of ``lookup_table_load``. Other input columns are
-    kept. Lines with too few fields have the missing fields null.
-    """
+def _with_list_flags(rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Card rows with ``_issuer_ok`` and ``_type_ok``: true for allowed keys, else null."""
     issuer_keys, type_keys = allowed_key_tables(lookups)
     issuers = issuer_keys.withColumn("_issuer_ok", F.lit(True))
     types = type_keys.withColumn("_type_ok", F.lit(True))
-    rows = split_card_fields(drop_header_rows(lines, "cards"))
-    rows = rows.join(issuers, "IssuerName", "left").join(types, "CardType", "left")
+    return rows.join(issuers, "IssuerName", "left").join(types, "CardType", "left")
+
+
+def _first_failure(unparsed: Column, event_time: Column) -> Column:
+    """The first check that a row of ``_with_list_flags`` fails, null if none."""
     status = card_number_status(F.col("Card_Number"))
-    typed_ok = _cvv_number(F.col("CVV")).isNotNull() & card_timestamp(F.col("event_timestamp")).isNotNull()
-    stage = (
-        F.when(F.col("field_count") != 11, F.lit("parse"))
+    typed_ok = _cvv_number(F.col("CVV")).isNotNull() & event_time.isNotNull()
+    return (
+        F.when(unparsed, F.lit("parse"))
         .when(
             ~(_present(F.col("Card_Number")) & _present(F.col("CVV")) & _present(F.col("ExpiryDate"))),
             F.lit("required"),
@@ -65,6 +64,16 @@ def route_valid_invalid(lines: DataFrame, lookups: DataFrame) -> DataFrame:
         .when(status == "luhn", F.lit("luhn"))
         .when(~typed_ok, F.lit("type"))
     )
+
+
+def route_valid_invalid(lines: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Every non-header card line with its 11 fields (by position) and ``stage``.
+
+    ``lookups`` is the output of ``lookup_table_load``. Other input columns are
+    kept. Lines with too few fields have the missing fields null.
+    """
+    rows = _with_list_flags(split_card_fields(drop_header_rows(lines, "cards")), lookups)
+    stage = _first_failure(F.col("field_count") != 11, card_timestamp(F.col("event_timestamp")))
     keep = [c for c in lines.columns if c not in ("line",) and c not in CARD_COLUMNS]
     return rows.select(*keep, "line", *CARD_COLUMNS, stage.alias("stage"))
 
@@ -119,6 +128,31 @@ def dead_letter_records(routed: DataFrame) -> DataFrame:
     )
 
 
+def recheck_dead_letters(dead: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Dead letters with ``new_stage``, the check they fail under ``lookups`` (null: none).
+
+    Lines that did not parse stay so, as the table lacks their text.
+    """
+    stage = _first_failure(F.col("stage") == "parse", F.col("event_timestamp"))
+    return _with_list_flags(dead, lookups).select(*dead.columns, stage.alias("new_stage"))
+
+
+def released_records(rechecked: DataFrame) -> DataFrame:
+    """Rechecked dead letters that pass now, in the accepted-table form."""
+    dropped = ("card_valid", "stage", "error", "new_stage")
+    return rechecked.filter(F.col("new_stage").isNull()).withColumn("CVV", _cvv_number(F.col("CVV"))).drop(
+        *dropped
+    ).withColumn("is_luhn_valid", F.lit(True))
+
+
+def remaining_dead_letters(rechecked: DataFrame) -> DataFrame:
+    """Rechecked dead letters that still fail, with their current stage and reason."""
+    reason = _safe_reason(_reason(F.col("new_stage")), F.col("Card_Number"), F.col("CVV"))
+    return rechecked.filter(F.col("new_stage").isNotNull()).withColumns(
+        {"stage": F.col("new_stage"), "error": reason}
+    ).drop("new_stage")
+
+
 def union_rejects(routed: DataFrame) -> DataFrame:
     """All rejected lines as one bag, whatever the stage, with the line text.
 

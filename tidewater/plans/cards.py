@@ -9,6 +9,7 @@ from tidewater.operators import cards as ops
 from tidewater.operators.ingest import ingest_card_rows as parse_card_rows
 from tidewater.schemas import CARD_COLUMNS
 from tidewater.session import run_folder
+from tidewater.sinks.versions import LinkedTables
 from tidewater.sources.lookups import lookup_table_load
 from tidewater.sources.tables import LandingZone
 
@@ -135,3 +136,24 @@ def card_validation_backfill(spark: SparkSession, folder: str, output: str | Non
     ops.accepted_records(routed).write.mode("overwrite").parquet(f"{base}/accepted")
     ops.dead_letter_records(routed).write.mode("overwrite").parquet(f"{base}/dead_letter")
     return routed.select(*KEYS, *CARD_COLUMNS, "stage")
+
+
+def store_card_tables(tables: LinkedTables, routed: DataFrame) -> int:
+    """Fill the accepted and the dead-letter table from classified card lines."""
+    return tables.write({"accepted": ops.accepted_records(routed), "dead_letter": ops.dead_letter_records(routed)})
+
+
+def dead_letter_replay(tables: LinkedTables, lookups: DataFrame) -> DataFrame:
+    """Check the dead letters again after the allow-lists changed.
+
+    Those that pass now move to the accepted table; the others get their current
+    stage and reason. Both tables switch in one step, so a run that is cut short
+    moves nothing, and a run without changes writes nothing. Returns the old and
+    new stage of every dead letter there was (null: it passes).
+    """
+    rechecked = ops.recheck_dead_letters(tables.read("dead_letter", tables.newest()), lookups)
+    if not rechecked.filter(~F.col("stage").eqNullSafe(F.col("new_stage"))).isEmpty():
+        tables.write(
+            {"dead_letter": ops.remaining_dead_letters(rechecked)}, {"accepted": ops.released_records(rechecked)}
+        )
+    return rechecked.select(*KEYS, F.col("stage").alias("old_stage"), "new_stage")
