@@ -127,14 +127,12 @@ def card_reissue_report(spark: SparkSession, folder: str) -> DataFrame:
 def card_validation_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Revalidate every landed card line and replace both card tables.
 
-    The accepted and dead-letter tables are overwritten from the same lines and
-    lists, so a rerun gives the same two tables. The report shows every line's
-    fields as landed, which neither table holds.
+    The accepted and dead-letter tables (``LinkedTables`` under ``output``) switch
+    together, so they always stem from the same lines and lists. The report shows
+    every line's fields as landed, which neither table holds.
     """
-    base = output or f"{run_folder(spark, 'card_validation_backfill')}"
     routed = routed_lines(LandingZone(spark, folder))
-    ops.accepted_records(routed).write.mode("overwrite").parquet(f"{base}/accepted")
-    ops.dead_letter_records(routed).write.mode("overwrite").parquet(f"{base}/dead_letter")
+    store_card_tables(LinkedTables(spark, output or run_folder(spark, "card_validation_backfill")), routed)
     return routed.select(*KEYS, *CARD_COLUMNS, "stage")
 
 
