@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tidewater.operators import transactions as tx
+from tidewater.operators.headed import transactions_by_header
 from tidewater.operators.ingest import ingest_transactions as parse_transactions
-from tidewater.schemas import TRANSACTION_COLUMNS
+from tidewater.schemas import TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 from tidewater.session import run_folder
-from tidewater.sinks.layout import DayPartitionedTable, LatestStatusTable
+from tidewater.sinks.growing import GrowingTable
+from tidewater.sinks.layout import DayPartitionedTable
 from tidewater.sources.tables import LandingZone
 
 KEYS = ["bucket", "object_name", "line_no"]
@@ -55,13 +58,14 @@ def transaction_backfill(spark: SparkSession, folder: str, output: str | None =
     return table.read_day_list(days)
 
 
-def transaction_latest_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Current row per transaction id after merging every landed version.
+def load_headed_files(lines: DataFrame, output: str, batch_id: int | None = None) -> DataFrame:
+    """Add files that name their columns to a transactions table, which gains the
+    columns that are new to it. Returns the whole table.
 
-    Run again on the same ``output``, it adds what has landed since.
+    ``lines`` holds whole files. A ``batch_id`` that the table has already adds nothing.
     """
-    table = LatestStatusTable(spark, output or f"{run_folder(spark, 'transaction_latest_status')}/latest")
-    table.upsert(_transactions(spark, folder))
+    table = GrowingTable(lines.sparkSession, output, StructType([StructField(*f) for f in TRANSACTION_FIELDS]))
+    table.append(transactions_by_header(lines), batch_id)
     return table.read()
 
 

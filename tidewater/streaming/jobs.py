@@ -37,6 +37,7 @@ from tidewater.operators.dedup import record_key_columns
 from tidewater.operators.ingest import ingest_ticks_timed, ingest_ticks_tolerant, ingest_transactions
 from tidewater.operators.transactions import user_daily_spend, with_txn_day
 from tidewater.schemas import CARD_COLUMNS, LINE_SCHEMA, TRANSACTION_COLUMNS
+from tidewater.sinks.keyed import LatestStatusTable
 from tidewater.sinks.layout import TRANSACTION_TABLE_SCHEMA
 from tidewater.sinks.tables import BatchTable
 from tidewater.sources.lookups import lookup_table_load
@@ -95,6 +96,28 @@ def transaction_table(spark: SparkSession, output: str) -> DataFrame:
     return BatchTable(spark, output, TRANSACTION_TABLE_SCHEMA, partition_cols=("txn_day",)).read()
 
 
+def transaction_latest_status(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
+                              settings: StreamSettings | None = None, buckets: int = 64) -> list[StreamingQuery]:
+    """Landed transaction files -> a table with the current row of each transaction.
+
+    Each micro-batch is merged into the table, see ``LatestStatusTable``.
+    """
+    settings = with_trigger(settings)
+    table = LatestStatusTable(spark, output, buckets)
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        table.upsert(ingest_transactions(lines), batch_id)
+
+    q = (
+        stream_table(spark, lines_path, LINE_SCHEMA, settings.max_files_per_trigger)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{checkpoint}/latest")
+        .trigger(**settings.trigger)
+        .start()
+    )
+    return [q]
+
+
 def user_daily_spend_stream(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
                             settings: StreamSettings | None = None) -> list[StreamingQuery]:
     """Landed transaction files -> running spend per user, day and currency,
