@@ -206,10 +206,40 @@ def test_leak_with_changed_words(spark):
     assert [(r.doc_id, r.item_id, round(r.overlap, 3)) for r in found] == [(1, 5, 0.875)]
 
 
-@pytest.mark.parametrize("n", [13, 14, 15, 16, 17])
+@pytest.mark.parametrize("n", range(1, 18))
 def test_some_seed_fits_wherever_half_the_words_stay(n):
-    for kept in map(set, combinations(range(n), (n + 1) // 2)):
-        assert any(all(at + i in kept for i in seed) for at in kept for seed in decontamination.SEEDS)
+    seeds = [*decontamination.SEEDS, *decontamination.FURTHER_SEEDS.get(n, ())]
+    for kept in map(set, combinations(range(n), max(min(n, 3), (n + 1) // 2))):
+        assert any(all(at + i in kept for i in seed) for at in kept for seed in seeds)
+
+
+def test_short_items_are_found_at_every_length(spark):
+    """Every item of up to 12 made-up words, against documents that keep some of them in place."""
+    rng = random.Random(8)
+    items = {n: [f"s{n}x{i}" for i in range(n)] for n in range(1, 13)}
+    docs, expected = {}, {}
+    for n, item in items.items():
+        for kept in rng.sample(range(2 ** n), min(2 ** n, 40)):
+            doc = len(docs)
+            docs[doc] = " ".join(["so", *(w if kept >> i & 1 else "other" for i, w in enumerate(item)), "it is"])
+            if kept.bit_count() >= max(min(n, 3), n / 2):
+                expected[doc, n] = kept.bit_count() / n
+    found = decontamination.leaks(spark.createDataFrame(list(docs.items()), SCHEMA), spark.createDataFrame(
+        [(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.overlap for r in found} == pytest.approx(expected)
+
+
+def test_rules_are_ordered_by_rejection_per_cost(spark):
+    """Made-up rules: one that rejects half of the texts, one that rejects as many but costs far more, one that rejects none."""
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(60 + i % 2))) for i in range(400)]
+    rules = (quality_rules.Rule("idle", "n_words < 0"),
+             quality_rules.Rule("slow", "length(regexp_replace(repeat(text, 50), '[a-z]+', '')) > 0 and n_words = 61"),
+             quality_rules.Rule("quick", "n_words = 61"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    order = quality_rules.cascade_order(docs, rules, rows=200)
+    assert [r.name for r in order][0] == "quick"
+    kept = {r.doc_id for r in quality_rules.judged(docs, order).where("kept").collect()}
+    assert kept == {i for i, _ in rows if i % 2 == 0}
 
 
 def test_leaks_with_every_fourth_or_any_words_changed(spark):

@@ -2,7 +2,7 @@
 
 Two base rules hold for every corpus: enough words, and not mostly repeated
 phrases. The further rules are cheap tests of the text's make-up. What each
-costs and how many documents it rejects is measured on a bounded sample, and
+costs and how many documents it rejects is measured on a small sample, and
 the cascade applies them in order of rejection per cost: a document leaves at
 the first rule it fails, so later rules run only on what is left. The order
 changes the work, never the verdict.
@@ -82,16 +82,34 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def cascade_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = 2_000, id_col: str = "doc_id",
-                  text_col: str = "text") -> list[Rule]:
-    """The rules by rejection per cost, measured on a sample of at most ``rows`` documents."""
-    sample = measured(docs.select(id_col, text_col).limit(rows), id_col, text_col).persist()
-    total = max(sample.count(), 1)
-    gains = []
-    for rule in rules:
+                  text_col: str = "text", repeats: int = 4) -> list[Rule]:
+    """The rules by rejection per cost, measured on a sample of about ``rows`` documents.
+
+    The sample is drawn by the hash of the id, so each task reads out its own share.
+    A rule is applied ``repeats`` times to each document, and what a job costs
+    that applies none is taken off: so the rule's own work is what counts.
+    """
+    total = docs.count()
+    if total > rows:
+        docs = docs.where(F.pmod(F.xxhash64(id_col), F.lit(total)) < rows)
+    sample = measured(docs.select(id_col, text_col), id_col, text_col).persist()
+    again = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("time"))
+
+    def seconds(rejects: Column) -> float:
+        # Summed up instead of filtered by, as filters move below the repetition.
+        job = again.agg(F.sum(F.when(rejects, F.col("time")).otherwise(0)))
         began = time.perf_counter()
-        rejected = sample.where(~F.col("base_failed") & F.expr(rule.rejects)).count()
-        # One rejection is assumed on top, so that no rule counts as useless.
-        gains.append(((rejected + 1) / total / (time.perf_counter() - began), rule.name, rule))
+        job.collect()
+        return time.perf_counter() - began
+
+    def cost(rejects: Column) -> float:
+        # The first run also compiles the rule. Each is a job of its own, as a job run again reuses its shuffle.
+        return min(seconds(rejects), seconds(rejects))
+
+    rejected = sample.agg(*[F.count_if(~F.col("base_failed") & F.expr(rule.rejects)) for rule in rules]).first()
+    idle = cost(F.col("base_failed"))
+    # One rejection and a millisecond are assumed on top, so that no rule counts as useless or free.
+    gains = [((n + 1) / max(cost(F.expr(rule.rejects)) - idle, 0.001), rule.name, rule) for n, rule in zip(rejected, rules)]
     sample.unpersist()
     return [rule for *_, rule in sorted(gains, key=lambda g: (-g[0], g[1]))]
 
