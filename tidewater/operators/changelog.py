@@ -72,11 +72,6 @@ def _prior_max_per_object(partials: DataFrame, batches: DataFrame) -> DataFrame:
     return running.select("bucket", "object_name", "batch_id", "_prior_us")
 
 
-def prior_max_event_time(ticks: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per object: batch_id and the greatest tick time of all earlier batches."""
-    return _prior_max_per_object(object_window_partials(ticks), batches)
-
-
 def late_data_updates(ticks: DataFrame, batches: DataFrame,
                       length_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Windowed means that keep absorbing back-dated ticks, with the count of
