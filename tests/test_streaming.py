@@ -9,6 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 from tests.lines import BASE, line_table, notice_payload, notice_rows, write_file
+from tidewater.plans.landing import read_notified_files
+from tidewater.schemas import NOTICE_SCHEMA
 from tidewater.sinks.tables import BatchTable, latest_per_key
 from tidewater.streaming import jobs, text_files
 from tidewater.streaming.dedup_state import STATE_NAME, dedup_stream
@@ -305,3 +307,14 @@ def test_text_files_become_numbered_lines_once(spark, scratch):
         assert lines() == expected(*files)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+
+
+def test_ticker_dedup_total_runs_in_a_session_with_default_settings(spark, scratch):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    notices, lines_path, _ = landing(plain, scratch, "tick", {("tk", "a.csv"): ["t1,A,10,1", "t1,A,10,1.0", "t2,A,5,1"]})
+    add_notices(plain, scratch, "n1.parquet", [(1, BASE, "ticks", notice_payload("tk", "a.csv"))])
+    run(jobs.ticker_dedup_total(plain, notices, lines_path, f"{scratch}/out", f"{scratch}/ck", NOW))
+    log = BatchTable(plain, f"{scratch}/out/changelog", jobs.TOTAL_CHANGELOG_SCHEMA).read()
+    assert [(r.Ticker, r.Total_Price) for r in latest_per_key(log, ["Ticker"]).collect()] == [("A", 15.0)]
