@@ -171,8 +171,8 @@ def append_table_sink(spark: SparkSession, folder: str, output: str | None = Non
     """Append typed ticks to a table, one landed object per batch id, then
     write every batch a second time, as a replay after a failure would.
 
-    All batches go out in one job: partitioning by batch_id writes exactly the
-    files per-batch appends would, and each batch still commits on its own.
+    All batches go out in one job and into common files; the table knows each
+    of them by its id and takes it once.
     """
     batches = _batches(spark, folder)
     ticks = chg.attach_batches(_tolerant(spark, folder), batches)
