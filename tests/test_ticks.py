@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
+import statistics
 
 
 from tests.lines import BASE, line_table
@@ -137,3 +139,20 @@ def test_ohlc_and_last_price_order_ties_by_landing(spark):
     assert bar.volume != bar.volume  # a nan volume makes the sum nan
     last = tk.ticker_last_price(ingest_ticks_timed(lines)).first()
     assert (last.last_ts, last.price, last.ticks) == (dt.datetime(2023, 1, 1, 9, 0, 50), 1.0, 4)
+
+
+def test_price_anomalies_cost_the_same_however_dense_ticks_are(spark):
+    seconds = [0, 0, 5, 9, 3599, 3600, 3601, 3605, 3609, 3700, 7100, 7200, 7205, 7300, 11000]
+    prices = [float(10 + i * i % 7) for i in range(len(seconds))]
+    lines = line_table(spark, {("b", "k.csv"): [
+        f"{dt.datetime(2024, 5, 6) + dt.timedelta(seconds=s)},A,{p},1" for s, p in zip(seconds, prices)]})
+    scored = tk.tick_price_anomalies(ingest_ticks_timed(lines))
+    for row, t in zip(scored.orderBy("line_no").collect(), seconds, strict=True):
+        base = [p for s, p in zip(seconds, prices) if t - 3600 <= s < t]
+        assert row.baseline_ticks == len(base)
+        if base:
+            assert abs(row.baseline_mean - statistics.fmean(base)) < 1e-9
+            assert abs(row.baseline_std - statistics.pstdev(base)) < 1e-9
+    # A frame that moves at both ends is summed up anew for every tick.
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]*),", scored._jdf.queryExecution().executedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
