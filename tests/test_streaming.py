@@ -318,3 +318,14 @@ def test_ticker_dedup_total_runs_in_a_session_with_default_settings(spark, scrat
     run(jobs.ticker_dedup_total(plain, notices, lines_path, f"{scratch}/out", f"{scratch}/ck", NOW))
     log = BatchTable(plain, f"{scratch}/out/changelog", jobs.TOTAL_CHANGELOG_SCHEMA).read()
     assert [(r.Ticker, r.Total_Price) for r in latest_per_key(log, ["Ticker"]).collect()] == [("A", 15.0)]
+
+
+def test_lines_are_numbered_from_one_reading_of_their_files(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/landing/ticks/b")
+    with open(f"{scratch}/landing/ticks/b/a.csv", "w") as file:
+        file.write("x\ny\n")
+    number, kept = text_files.numbered_lines, []
+    monkeypatch.setattr(text_files, "numbered_lines", lambda pieces, landing: kept.append(pieces.is_cached) or number(pieces, landing))
+    run(text_files.landing_folder_ingest(spark, f"{scratch}/landing", f"{scratch}/lines", f"{scratch}/ck", NOW))
+    assert kept == [True]
+    assert sorted((r.line_no, r.line) for r in text_files.line_table(spark, f"{scratch}/lines").read().collect()) == [(1, "x"), (2, "y")]
