@@ -329,3 +329,10 @@ def test_lines_are_numbered_from_one_reading_of_their_files(spark, scratch, monk
     run(text_files.landing_folder_ingest(spark, f"{scratch}/landing", f"{scratch}/lines", f"{scratch}/ck", NOW))
     assert kept == [True]
     assert sorted((r.line_no, r.line) for r in text_files.line_table(spark, f"{scratch}/lines").read().collect()) == [(1, "x"), (2, "y")]
+
+
+def test_notified_files_without_any_notice_give_an_empty_table(spark, scratch):
+    spark.createDataFrame([], NOTICE_SCHEMA).write.parquet(f"{scratch}/bucket_notices.parquet")
+    for name in ("txn_lines", "tick_lines", "card_lines"):
+        line_table(spark, {("b", "a.csv"): ["x"]}).write.parquet(f"{scratch}/{name}.parquet")
+    assert read_notified_files(spark, scratch).count() == 0
