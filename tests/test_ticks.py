@@ -156,3 +156,10 @@ def test_price_anomalies_cost_the_same_however_dense_ticks_are(spark):
     # A frame that moves at both ends is summed up anew for every tick.
     frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]*),", scored._jdf.queryExecution().executedPlan().toString())
     assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
+def test_fingerprint_report_stores_repeated_records_only(spark, scratch):
+    lines = line_table(spark, {("b", "k.csv"): ["t1,A,10,1", "t1,A,10,1.0", *(f"u{i},B,1,1" for i in range(50))]})
+    report = dd.fingerprint_repeat_report(ingest_ticks_tolerant(lines), scratch).collect()
+    assert [(r.copies, r.objects, r.admitted) for r in report] == [(2, 1, 1)]
+    assert spark.read.parquet(f"{scratch}/*").count() == 1

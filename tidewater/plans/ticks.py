@@ -125,7 +125,7 @@ def dedup_windowed_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated fingerprints with copies, files, arrival span and admissions."""
-    return dd.fingerprint_repeat_report(_tolerant(spark, folder))
+    return dd.fingerprint_repeat_report(_tolerant(spark, folder), run_folder(spark, "fingerprint_repeat_report"))
 
 
 def approx_distinct_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
