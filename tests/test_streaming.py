@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from tests.lines import BASE, line_table, notice_payload, notice_rows, write_file
@@ -13,7 +16,7 @@ from tidewater.plans.landing import read_notified_files
 from tidewater.schemas import NOTICE_SCHEMA
 from tidewater.sinks.tables import BatchTable, latest_per_key
 from tidewater.streaming import jobs, text_files
-from tidewater.streaming.dedup_state import STATE_NAME, dedup_stream
+from tidewater.streaming.dedup_state import STATE_NAME, ExpiringAdmissions, dedup_stream
 
 NOW = jobs.StreamSettings(trigger={"availableNow": True})
 
@@ -320,6 +323,14 @@ def test_ticker_dedup_total_runs_in_a_session_with_default_settings(spark, scrat
     assert [(r.Ticker, r.Total_Price) for r in latest_per_key(log, ["Ticker"]).collect()] == [("A", 15.0)]
 
 
+def test_deduplication_loads_where_the_package_cannot_be_imported():
+    load = ("import sys; sys.modules['tidewater'] = None; from pyspark.serializers import CloudPickleSerializer; "
+            "print(CloudPickleSerializer().loads(sys.stdin.buffer.read()).lifetime_us)")
+    loaded = subprocess.run([sys.executable, "-c", load], input=CloudPickleSerializer().dumps(ExpiringAdmissions(60)),
+                            capture_output=True)
+    assert loaded.stdout.split() == [b"60"], loaded.stderr.decode()
+
+
 def test_lines_are_numbered_from_one_reading_of_their_files(spark, scratch, monkeypatch):
     os.makedirs(f"{scratch}/landing/ticks/b")
     with open(f"{scratch}/landing/ticks/b/a.csv", "w") as file:
